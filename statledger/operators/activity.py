@@ -29,15 +29,17 @@ def accepted_landings(stat_files: DataFrame) -> DataFrame:
 
 
 def daily_active_players(stat_files: DataFrame, players: DataFrame,
-                         full_copy_ts: Column | None = None) -> DataFrame:
+                         full_copy_ts: Column | None = None, accepted: DataFrame | None = None) -> DataFrame:
     """Daily active and daily new players.
 
     players: distinct ids with an accepted file in a landing of that date, the
     full-copy landing (default: the earliest) left out.  new_players: those not
     in the registry and with no accepted file (in any landing) on an earlier date.
+    ``accepted`` (snapshot_ts, uuid) may be passed when the copies were already judged.
     """
     full_copy = first_landing(stat_files) if full_copy_ts is None else full_copy_ts
-    seen = accepted_landings(stat_files).withColumn("activity_date", F.to_date("snapshot_ts"))
+    landed = accepted_landings(stat_files) if accepted is None else accepted.select("snapshot_ts", "uuid")
+    seen = landed.withColumn("activity_date", F.to_date("snapshot_ts"))
     first_date = seen.groupBy("uuid").agg(F.min("activity_date").alias("first_date"))
     active = (seen.where(F.col("snapshot_ts") != full_copy)
               .select("activity_date", "uuid").distinct())

@@ -7,7 +7,7 @@ first reason (if any) it cannot be used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statledger.functions.documents import (
@@ -19,12 +19,16 @@ from statledger.functions.documents import (
     wrap_text,
 )
 from statledger.model import MAX_NAME_LENGTH, RUN_INTERVAL_HOURS, SECTION_PREFIX, SECTIONS
-from statledger.sources.landings import counting_copies, is_stat_file, name_cache_entries
+from statledger.sources.landings import STAT_FILE_PATH, counting_copies, is_stat_file, name_cache_entries
 
-_RUN_INTERVAL = F.expr(f"INTERVAL {RUN_INTERVAL_HOURS} HOURS")
 _RUN_INTERVAL_MICROS = RUN_INTERVAL_HOURS * 3600 * 1_000_000
 
 
+def is_late(snapshot_ts: F.Column, landed_at: F.Column) -> F.Column:
+    """A copy is late when it landed after the next scheduled run had started."""
+    return landed_at > snapshot_ts + F.expr(f"INTERVAL {RUN_INTERVAL_HOURS} HOURS")
+
+
 def with_computed(df: DataFrame, name: str, value: F.Column) -> DataFrame:
     """Add column ``name`` computed exactly once per row.
 
@@ -34,16 +38,13 @@ def with_computed(df: DataFrame, name: str, value: F.Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
-def classify_copies(stat_files: DataFrame) -> DataFrame:
-    """The counting copy of every stat file per landing, parsed and judged.
+def judge(copies: DataFrame) -> DataFrame:
+    """Parse and judge copies that carry ``text`` and ``uuid``, one verdict per row.
 
-    Columns: snapshot_ts, uuid, path, file_id, landed_at, text, doc (variant),
-    stats (map of the stats object), entries (converted entries of the nine
-    sections) and reason (NULL when the copy is accepted).  Each document is
-    parsed once; the parse, the conversion and the verdict are each computed
-    once per copy.
+    Adds doc (variant), stats (map of the stats object), entries (converted
+    entries of the nine sections) and reason (NULL when the copy is usable).
+    The parse, the conversion and the verdict are each computed once per row.
     """
-    copies = counting_copies(stat_files)
     wrapped = with_computed(copies, "_wrapped", wrap_text(F.col("text")))
     parsed = with_computed(wrapped, "doc", unwrap_value(F.col("_wrapped"))).drop("_wrapped")
     parsed = with_computed(parsed, "stats", stats_map(F.col("doc")))
@@ -52,6 +53,43 @@ def classify_copies(stat_files: DataFrame) -> DataFrame:
                          reject_reason(F.col("text"), F.col("doc"), F.col("uuid"), F.col("entries")))
 
 
+def classify_copies(stat_files: DataFrame) -> DataFrame:
+    """The counting copy of every stat file per landing, parsed and judged.
+
+    Columns: snapshot_ts, uuid, path, file_id, landed_at, text, doc, stats,
+    entries and reason (see ``judge``).  Superseded copies are dropped before
+    parsing, so each counting document is parsed once.
+    """
+    return judge(counting_copies(stat_files))
+
+
+def judged_landing_rows(stat_files: DataFrame) -> DataFrame:
+    """Every landed row, stat files judged, in a variant-free form fit for storage.
+
+    Columns: file_id, snapshot_ts, landed_at, path, is_stat_file, uuid, reason,
+    stats_json (accepted copies only) and entries.  Works on streaming input: a
+    copy's verdict depends on nothing but its own text and id.
+    """
+    rows = (stat_files
+            .withColumn("is_stat_file", is_stat_file(F.col("path")))
+            .withColumn("uuid", F.when(F.col("is_stat_file"), F.regexp_extract("path", STAT_FILE_PATH, 1)))
+            .withColumn("text", F.when(F.col("is_stat_file"), F.col("text"))))
+    return judge(rows).select(
+        "file_id", "snapshot_ts", "landed_at", "path", "is_stat_file", "uuid",
+        F.when(F.col("is_stat_file"), F.col("reason")).alias("reason"),
+        F.when(F.col("is_stat_file") & F.col("reason").isNull(), F.to_json("doc")).alias("stats_json"),
+        "entries")
+
+
+def counting_judged(judged_rows: DataFrame) -> DataFrame:
+    """The counting copy per landing and stat-file path among judged rows."""
+    latest = Window.partitionBy("snapshot_ts", "path").orderBy(F.desc("landed_at"), F.desc("file_id"))
+    return (judged_rows.where(F.col("is_stat_file"))
+            .withColumn("_copy_rank", F.row_number().over(latest))
+            .where(F.col("_copy_rank") == 1)
+            .drop("_copy_rank"))
+
+
 def accepted_copies(stat_files: DataFrame) -> DataFrame:
     """Classified copies that are accepted."""
     return classify_copies(stat_files).where(F.col("reason").isNull())
@@ -119,7 +157,7 @@ def duplicate_deliveries(stat_files: DataFrame) -> DataFrame:
 
 def late_copies(stat_files: DataFrame) -> DataFrame:
     """Copies that landed after the next run had started, with delay and runs missed."""
-    late = stat_files.where(F.col("landed_at") > F.col("snapshot_ts") + _RUN_INTERVAL)
+    late = stat_files.where(is_late(F.col("snapshot_ts"), F.col("landed_at")))
     micros = F.timestamp_diff("MICROSECOND", F.col("snapshot_ts"), F.col("landed_at"))
     return late.select(
         "file_id", "snapshot_ts", "path", "landed_at",
@@ -127,16 +165,22 @@ def late_copies(stat_files: DataFrame) -> DataFrame:
         F.floor(micros / F.lit(_RUN_INTERVAL_MICROS)).cast("bigint").alias("runs_missed"))
 
 
-def landing_summary(stat_files: DataFrame, name_caches: DataFrame) -> DataFrame:
-    """Per-landing delivery report: copies, ignored, superseded, accepted, rejected, named, late."""
+def landing_summary(stat_files: DataFrame, name_caches: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Per-landing delivery report: copies, ignored, superseded, accepted, rejected, named, late.
+
+    ``classified`` (counting copies with snapshot_ts, uuid, reason) may be passed
+    when the copies were already judged, as the streaming report does.
+    """
     deliveries = (stat_files
                   .groupBy("snapshot_ts")
                   .agg(F.count(F.lit(1)).alias("copies"),
                        F.count_if(~is_stat_file(F.col("path"))).alias("ignored"),
                        F.count_if(is_stat_file(F.col("path"))).alias("stat_copies"),
-                       F.count_if(F.col("landed_at") > F.col("snapshot_ts") + _RUN_INTERVAL).alias("late"),
+                       F.count_if(is_late(F.col("snapshot_ts"), F.col("landed_at"))).alias("late"),
                        F.max("landed_at").alias("last_landed_at")))
-    classified = classify_copies(stat_files).select("snapshot_ts", "uuid", "reason")
+    if classified is None:
+        classified = classify_copies(stat_files)
+    classified = classified.select("snapshot_ts", "uuid", "reason")
     verdicts = (classified.groupBy("snapshot_ts")
                 .agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
                      F.count_if(F.col("reason").isNotNull()).alias("rejected")))

@@ -462,3 +462,37 @@ def export_state_jdbc(spark, data_dir, url: str, properties: dict | None = None,
     from statledger.plans.export import export_jdbc
     players, documents, counters = _state(spark, data_dir)
     return export_jdbc(store_mod.State(players, documents, counters), url, properties or {}, table_names, mode)
+
+
+# --------------------------------------------------------------------------
+# Streams over a landing folder (``data_dir`` receives stat_files*.parquet and
+# name_caches*.parquet files); sinks and checkpoints live under ``stream_root``.
+
+
+def _streams(spark, stream_root):
+    from statledger.streaming.landings import LandingStreams
+    return LandingStreams(stream_root or scratch_path(spark, "streams"))
+
+
+def stream_reject_documents(spark, data_dir, stream_root: str | None = None):
+    from statledger.streaming import reports as streamed
+    return streamed.stream_reject_documents(spark, data_dir, _streams(spark, stream_root))
+
+
+def stream_daily_active(spark, data_dir, stream_root: str | None = None):
+    from statledger.streaming import reports as streamed
+    return streamed.stream_daily_active(spark, data_dir, _streams(spark, stream_root),
+                                        _read(spark, data_dir, "player_registry"))
+
+
+def stream_landing_summary(spark, data_dir, stream_root: str | None = None):
+    from statledger.streaming import reports as streamed
+    return streamed.stream_landing_summary(spark, data_dir, _streams(spark, stream_root))
+
+
+def sync_stream(spark, data_dir, stream_root: str | None = None, store_root: str | None = None):
+    """Keep the store current from the streamed landings; the resulting player registry."""
+    from statledger.streaming import reports as streamed
+    root = store_root or scratch_path(spark, "store")
+    state = streamed.sync_stream(spark, data_dir, _streams(spark, stream_root), _stored_base(spark, data_dir), root)
+    return state.players
