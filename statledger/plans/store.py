@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid as _uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ def publish(spark: SparkSession, root: str, state: State, run_ts: datetime,
         df.write.parquet(f"{folder}/{name}")
         names.append(name)
     record = spark.createDataFrame(
-        [(version, folder, run_ts, datetime.utcnow().replace(microsecond=0), names)], COMMIT_SCHEMA)
+        [(version, folder, run_ts, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0), names)], COMMIT_SCHEMA)
     record.coalesce(1).write.json(f"{root}/commits/{version:08d}-{_uuid.uuid4().hex}")
     return read_state(spark, root)
 
