@@ -92,51 +92,81 @@ def section_entries(stats: Column, section: str) -> Column:
     return F.try_variant_get(section_value(stats, section), "$", "map<string,variant>")
 
 
-def counter_value(v: Column) -> Column:
-    """Convert one counter entry's variant value to a struct ``(kind, value)``.
-
-    ``kind`` is ``int`` when the value converts (``value`` then holds the integer,
-    which may still be out of the store's range), ``overflow`` when it converts to
-    an integer too large to represent (always out of range), or one of
-    ``string``, ``null``, ``array``, ``object`` for values that are dropped.
-    Integers are kept, other numbers truncated toward zero, booleans become 1 and
-    0, and integer strings are read with their sign, spaces and underscores.
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def _typed(e: Column) -> Column:
+    """Step 1: the value's variant type, decoded once."""
+    t = F.schema_of_variant(e["value"])
+    return F.struct(e["key"].alias("key"), e["value"].alias("value"), t.alias("t"),
+                    (t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")).alias("is_number"))
+
+
+def _extracted(x: Column) -> Column:
+    """Step 2: the typed payload, read only for the type it has."""
+    return F.struct(
+        x["key"].alias("key"), x["t"].alias("t"), x["is_number"].alias("is_number"),
+        F.when(x["is_number"], F.try_variant_get(x["value"], "$", "decimal(38,18)")).alias("number"),
+        F.when(x["t"] == "STRING", F.try_variant_get(x["value"], "$", "string")).alias("text"),
+        F.when(x["t"] == "BOOLEAN", F.try_variant_get(x["value"], "$", "boolean")).alias("flag"))
+
+
+def _read_text(y: Column) -> Column:
+    """Step 3: integer strings read once (sign, spaces and underscores allowed)."""
+    is_int_text = y["text"].rlike(_INTEGER_STRING)
+    return F.struct(
+        y["key"].alias("key"), y["t"].alias("t"), y["is_number"].alias("is_number"),
+        y["number"].alias("number"), y["flag"].alias("flag"),
+        is_int_text.alias("is_int_text"),
+        F.when(is_int_text, F.regexp_replace(y["text"], r"[\s_]", "").try_cast("decimal(38,0)")).alias("text_value"))
+
+
+def _decided(section: str):
+    """Step 4: the entry's kind and integer value (see ``convert_entries``)."""
+    def decide(z: Column) -> Column:
+        t, number = z["t"], z["number"]
+        kind = (
+            F.when(z["is_number"], F.when(number.isNull(), "overflow").otherwise("int"))
+            .when(t == "BOOLEAN", "int")
+            .when(t == "STRING",
+                  F.when(z["is_int_text"], F.when(z["text_value"].isNull(), "overflow").otherwise("int"))
+                  .otherwise("string"))
+            .when(t == "VOID", "null")
+            .when(t.startswith("ARRAY"), "array")
+            .otherwise("object")
+        )
+        truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("decimal(38,0)")
+        value = (
+            F.when(z["is_number"], truncated)
+            .when(t == "BOOLEAN", F.when(z["flag"], 1).otherwise(0).cast("decimal(38,0)"))
+            .when(t == "STRING", z["text_value"])
+        )
+        return F.struct(F.lit(section).alias("section"), z["key"].alias("stat_key"),
+                        kind.alias("kind"), value.alias("value"))
+    return decide
+
+
+def convert_entries(entries: Column, section: str) -> Column:
+    """Convert an array of (key, variant value) entries of one section.
+
+    Each element becomes ``struct(section, stat_key, kind, value)``: ``kind`` is
+    ``int`` when the value converts (``value`` holds the integer, which may still
+    be out of the store's range), ``overflow`` when it converts to an integer too
+    large to represent, or ``string``, ``null``, ``array``, ``object`` for values
+    that are dropped.  Integers are kept, other numbers truncated toward zero,
+    booleans become 1 and 0, and integer strings are read with their sign, spaces
+    and underscores.  The conversion runs in steps so that each variant value is
+    decoded once (lambda bodies get no common-subexpression elimination).
     """
-    vtype = F.schema_of_variant(v)
-    number = F.try_variant_get(v, "$", "decimal(38,18)")
-    truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("decimal(38,0)")
-    text = F.try_variant_get(v, "$", "string")
-    from_text = F.regexp_replace(text, r"[\s_]", "").try_cast("decimal(38,0)")
-    flag = F.try_variant_get(v, "$", "boolean")
-    is_number = vtype.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | vtype.startswith("DECIMAL")
-    kind = (
-        F.when(is_number, F.when(number.isNull(), "overflow").otherwise("int"))
-        .when(vtype == "BOOLEAN", "int")
-        .when(vtype == "STRING",
-              F.when(text.rlike(_INTEGER_STRING), F.when(from_text.isNull(), "overflow").otherwise("int"))
-              .otherwise("string"))
-        .when(vtype == "VOID", "null")
-        .when(vtype.startswith("ARRAY"), "array")
-        .otherwise("object")
-    )
-    value = (
-        F.when(is_number, truncated)
-        .when(vtype == "BOOLEAN", F.when(flag, 1).otherwise(0).cast("decimal(38,0)"))
-        .when(vtype == "STRING", from_text)
-    )
-    return F.struct(kind.alias("kind"), value.alias("value"))
+    return F.transform(F.transform(F.transform(F.transform(entries, _typed), _extracted), _read_text),
+                       _decided(section))
 
 
-def _section_converter(section: str):
-    def convert(e: Column) -> Column:
-        conv = counter_value(e["value"])
-        return F.struct(
-            F.lit(section).alias("section"),
-            e["key"].alias("stat_key"),
-            conv["kind"].alias("kind"),
-            conv["value"].alias("value"),
-        )
-    return convert
+def counter_value(v: Column) -> Column:
+    """Convert one variant counter value to ``struct(kind, value)`` (see ``convert_entries``)."""
+    one = F.array(F.struct(F.lit("").alias("key"), v.alias("value")))
+    converted = F.element_at(convert_entries(one, ""), 1)
+    return F.struct(converted["kind"].alias("kind"), converted["value"].alias("value"))
 
 
 def converted_entries(stats: Column) -> Column:
@@ -146,10 +176,8 @@ def converted_entries(stats: Column) -> Column:
     name without its prefix.  Sections that are absent or not objects add nothing.
     """
     empty = F.array().cast("array<struct<key:string,value:variant>>")
-    per_section = [
-        F.transform(F.coalesce(F.map_entries(section_entries(stats, s)), empty), _section_converter(s))
-        for s in SECTIONS
-    ]
+    per_section = [convert_entries(F.coalesce(F.map_entries(section_entries(stats, s)), empty), s)
+                   for s in SECTIONS]
     return F.flatten(F.array(*per_section))
 
 

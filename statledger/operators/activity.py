@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statledger.functions.arith import round_half_up_ratio
 from statledger.model import PLAY_TIME_KEY, TICKS_PER_HOUR
-from statledger.operators.landing import accepted_copies, cache_names, counters_of
+from statledger.operators.landing import accepted_copies, cache_names, counters_of, parsed_copies
 
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
@@ -38,7 +38,9 @@ def daily_active_players(stat_files: DataFrame, players: DataFrame,
     ``accepted`` (snapshot_ts, uuid) may be passed when the copies were already judged.
     """
     full_copy = first_landing(stat_files) if full_copy_ts is None else full_copy_ts
-    landed = accepted_landings(stat_files) if accepted is None else accepted.select("snapshot_ts", "uuid")
+    if accepted is None:
+        accepted = parsed_copies(stat_files).where(F.col("reason").isNull())
+    landed = accepted.select("snapshot_ts", "uuid")
     seen = landed.withColumn("activity_date", F.to_date("snapshot_ts"))
     first_date = seen.groupBy("uuid").agg(F.min("activity_date").alias("first_date"))
     active = (seen.where(F.col("snapshot_ts") != full_copy)
@@ -72,7 +74,8 @@ def weekly_retention(stat_files: DataFrame, players: DataFrame, epoch: Column |
     def week(ts: Column) -> Column:
         return F.floor(F.timestamp_diff("MICROSECOND", start, ts) / F.lit(_WEEK_MICROS)).cast("int")
 
-    new_ids = accepted_landings(stat_files).join(players.select("uuid"), "uuid", "left_anti")
+    accepted = parsed_copies(stat_files).where(F.col("reason").isNull()).select("snapshot_ts", "uuid")
+    new_ids = accepted.join(players.select("uuid"), "uuid", "left_anti")
     weeks = new_ids.select("uuid", week(F.col("snapshot_ts")).alias("week")).distinct()
     cohorts = weeks.groupBy("uuid").agg(F.min("week").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -97,7 +100,7 @@ def counter_deltas(stat_files: DataFrame) -> DataFrame:
     The window runs over the narrow (uuid, snapshot_ts) pairs only; counter rows
     meet their predecessors through an equi-join on the full counter key.
     """
-    accepted = accepted_copies(stat_files)
+    accepted = parsed_copies(stat_files).where(F.col("reason").isNull())
     prev = Window.partitionBy("uuid").orderBy("snapshot_ts")
     chain = (accepted.select("uuid", "snapshot_ts")
              .withColumn("prev_snapshot_ts", F.lag("snapshot_ts").over(prev))

@@ -18,6 +18,7 @@ from statledger.functions.documents import (
     unwrap_value,
     wrap_text,
 )
+from statledger.session import shared_dir
 from statledger.model import MAX_NAME_LENGTH, RUN_INTERVAL_HOURS, SECTION_PREFIX, SECTIONS
 from statledger.sources.landings import STAT_FILE_PATH, counting_copies, is_stat_file, name_cache_entries
 
@@ -90,6 +91,22 @@ def counting_judged(judged_rows: DataFrame) -> DataFrame:
             .drop("_copy_rank"))
 
 
+def parsed_copies(stat_files: DataFrame) -> DataFrame:
+    """Judged counting copies, variant-free, computed once and checkpointed.
+
+    For jobs that read the verdicts in several branches: the documents are
+    parsed by one job and written to the shared checkpoint folder, and every
+    branch reads that copy instead of parsing again.  Columns: snapshot_ts, uuid,
+    path, file_id, reason, stats_json (accepted copies only), entries.
+    """
+    shared_dir(stat_files.sparkSession)
+    narrow = classify_copies(stat_files).select(
+        "snapshot_ts", "uuid", "path", "file_id", "reason",
+        F.when(F.col("reason").isNull(), F.to_json("doc")).alias("stats_json"),
+        "entries")
+    return narrow.checkpoint()
+
+
 def accepted_copies(stat_files: DataFrame) -> DataFrame:
     """Classified copies that are accepted."""
     return classify_copies(stat_files).where(F.col("reason").isNull())
@@ -179,7 +196,7 @@ def landing_summary(stat_files: DataFrame, name_caches: DataFrame, classified: D
                        F.count_if(is_late(F.col("snapshot_ts"), F.col("landed_at"))).alias("late"),
                        F.max("landed_at").alias("last_landed_at")))
     if classified is None:
-        classified = classify_copies(stat_files)
+        classified = parsed_copies(stat_files)
     classified = classified.select("snapshot_ts", "uuid", "reason")
     verdicts = (classified.groupBy("snapshot_ts")
                 .agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
