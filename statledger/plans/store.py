@@ -85,13 +85,27 @@ def read_version_table(spark: SparkSession, root: str, name: str, schema: T.Stru
     return spark.read.schema(schema).parquet(f"{commit.folder}/{name}")
 
 
-def publish(spark: SparkSession, root: str, state: State, run_ts: datetime,
-            extra: dict[str, DataFrame] | None = None) -> State:
-    """Write a new version of the state (plus ``extra`` tables) and commit it.
+@dataclass
+class PendingVersion:
+    """A fully written version folder that readers cannot see until it is committed."""
+
+    root: str
+    version: int
+    folder: str
+    tables: list[str]
+    run_ts: datetime
+
+    def state(self, spark: SparkSession) -> State:
+        tables = [spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
+                  for name, schema in STATE_TABLES.items()]
+        return State(*tables, version=self.version, folder=self.folder)
+
+
+def write_version(spark: SparkSession, root: str, state: State, run_ts: datetime,
+                  extra: dict[str, DataFrame] | None = None) -> PendingVersion:
+    """Write a new version of the state (plus ``extra`` tables) without committing it.
 
-    The counters are partitioned by section, so each section reads as its own
-    table.  The commit record is written last; until it exists the new folder is
-    invisible to readers.
+    The counters are partitioned by section, so each section reads as its own table.
     """
     previous = latest_commit(spark, root)
     version = (previous.version if previous is not None else 0) + 1
@@ -105,10 +119,22 @@ def publish(spark: SparkSession, root: str, state: State, run_ts: datetime,
     for name, df in (extra or {}).items():
         df.write.parquet(f"{folder}/{name}")
         names.append(name)
+    return PendingVersion(root, version, folder, names, run_ts)
+
+
+def commit(spark: SparkSession, pending: PendingVersion) -> State:
+    """Make a written version the current state by writing its commit record."""
     record = spark.createDataFrame(
-        [(version, folder, run_ts, datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0), names)], COMMIT_SCHEMA)
-    record.coalesce(1).write.json(f"{root}/commits/{version:08d}-{_uuid.uuid4().hex}")
-    return read_state(spark, root)
+        [(pending.version, pending.folder, pending.run_ts,
+          datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0), pending.tables)], COMMIT_SCHEMA)
+    record.coalesce(1).write.json(f"{pending.root}/commits/{pending.version:08d}-{_uuid.uuid4().hex}")
+    return read_state(spark, pending.root)
+
+
+def publish(spark: SparkSession, root: str, state: State, run_ts: datetime,
+            extra: dict[str, DataFrame] | None = None) -> State:
+    """Write a new version of the state and commit it (see ``write_version``)."""
+    return commit(spark, write_version(spark, root, state, run_ts, extra))
 
 
 def register_section_views(spark: SparkSession, counters: DataFrame, prefix: str = "stored_counters_") -> list[str]:

@@ -178,3 +178,18 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
     assert _players(state) == _expected_final()
     rejects = streamed.stream_reject_documents(spark, str(landing_dir), streams).collect()
     assert [(r.uuid, r.reason) for r in rejects] == [("d", "not_json")]
+
+
+def test_violation_publishes_nothing(spark, tmp_path):
+    files, caches = _landings(spark)
+    root = str(tmp_path / "store")
+    sync.sync_snapshot(spark, files, caches, root, T1)
+    before = store.read_state(spark, root)
+    # A stored counter whose player is missing from the registry (made up for the test).
+    orphan = spark.createDataFrame([("zz", "mined", "stone", Decimal(1), T1)], before.counters.schema)
+    broken = store.State(before.players, before.documents, before.counters.unionByName(orphan))
+    with pytest.raises(sync.ConstraintViolation):
+        sync.publish_checked(spark, root, broken, T2, {})
+    after = store.read_state(spark, root)
+    assert after.version == before.version
+    assert _counters(after) == _counters(before)
