@@ -192,15 +192,19 @@ def entry_breaks_limits(e: Column) -> Column:
     )
 
 
-def reject_reason(text: Column, doc: Column, uuid: Column, entries: Column) -> Column:
+def reject_reason(text: Column, doc: Column, uuid: Column, entries: Column,
+                  non_finite: Column | None = None) -> Column:
     """The first reason a stat-file copy cannot be used, or NULL when it is accepted.
 
-    ``doc`` must be ``parse_strict(text)`` and ``entries`` the converted entries of its stats.
+    ``doc`` must be ``parse_strict(text)`` and ``entries`` the converted entries of
+    its stats.  ``non_finite`` may carry ``has_non_finite_number(text)`` computed
+    earlier, so that ``text`` itself is only needed for its NULL test.
     """
     stats_field = F.variant_get(doc, "$.stats", "variant")
+    bad_number = has_non_finite_number(text) if non_finite is None else non_finite
     return (
         F.when(text.isNull(), "unreadable")
-        .when(doc.isNull(), F.when(has_non_finite_number(text), "bad_number").otherwise("not_json"))
+        .when(doc.isNull(), F.when(bad_number, "bad_number").otherwise("not_json"))
         .when(~_is_object(doc), "not_object")
         .when(stats_field.isNotNull() & ~_is_object(stats_field), "bad_stats")
         .when((F.length(uuid) > MAX_ID_LENGTH) | F.exists(entries, entry_breaks_limits), "limits")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statledger.functions.documents import (
     converted_entries,
+    has_non_finite_number,
     reject_reason,
     section_state,
     stats_map,
@@ -48,10 +49,19 @@ def judge(copies: DataFrame) -> DataFrame:
     """
     wrapped = with_computed(copies, "_wrapped", wrap_text(F.col("text")))
     parsed = with_computed(wrapped, "doc", unwrap_value(F.col("_wrapped"))).drop("_wrapped")
-    parsed = with_computed(parsed, "stats", stats_map(F.col("doc")))
-    judged = with_computed(parsed, "entries", converted_entries(F.col("stats")))
+    # The text is read for the last time here, so later steps need not carry it.
+    flagged = parsed.withColumns({
+        "_unreadable": F.col("text").isNull(),
+        "_non_finite": F.when(F.col("doc").isNull() & F.col("text").isNotNull(),
+                              has_non_finite_number(F.col("text"))),
+    })
+    flagged = with_computed(flagged, "stats", stats_map(F.col("doc")))
+    judged = with_computed(flagged, "entries", converted_entries(F.col("stats")))
+    unreadable_text = F.when(~F.col("_unreadable"), F.lit(""))
     return with_computed(judged, "reason",
-                         reject_reason(F.col("text"), F.col("doc"), F.col("uuid"), F.col("entries")))
+                         reject_reason(unreadable_text, F.col("doc"), F.col("uuid"), F.col("entries"),
+                                       F.coalesce(F.col("_non_finite"), F.lit(False)))
+                         ).drop("_unreadable", "_non_finite")
 
 
 def classify_copies(stat_files: DataFrame) -> DataFrame:
