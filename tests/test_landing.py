@@ -209,3 +209,10 @@ def test_duplicate_deliveries_and_late_copies(spark):
     assert [(d.path, d.copies, d.distinct_texts, d.kept_file_id) for d in dups] == [("stats/a.json", 3, 2, 3)]
     late = landing.late_copies(files).collect()
     assert [(r.file_id, r.delay_seconds, r.runs_missed) for r in late] == [(4, 13 * 3600 + 1, 2)]
+
+
+def test_edge_rule_violations(edge_files):
+    from statledger.operators.merge import landing_violations
+    found = sorted((r.uuid, r.rule) for r in landing_violations(landing.classify_copies(edge_files)).collect())
+    assert found == [("huge_float", "value_range"), ("long_key", "key_length"),
+                     ("negative", "value_range"), ("too_big", "value_range")]
