@@ -19,7 +19,7 @@ from statledger.functions.documents import (
     unwrap_value,
     wrap_text,
 )
-from statledger.session import shared_dir
+from statledger.session import prepare, shared_dir
 from statledger.model import MAX_NAME_LENGTH, RUN_INTERVAL_HOURS, SECTION_PREFIX, SECTIONS
 from statledger.sources.landings import STAT_FILE_PATH, counting_copies, is_stat_file, name_cache_entries
 
@@ -47,6 +47,7 @@ def judge(copies: DataFrame) -> DataFrame:
     entries of the nine sections) and reason (NULL when the copy is usable).
     The parse, the conversion and the verdict are each computed once per row.
     """
+    prepare(copies.sparkSession)
     wrapped = with_computed(copies, "_wrapped", wrap_text(F.col("text")))
     parsed = with_computed(wrapped, "doc", unwrap_value(F.col("_wrapped"))).drop("_wrapped")
     # The text is read for the last time here, so later steps need not carry it.

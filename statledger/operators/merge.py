@@ -23,6 +23,7 @@ from statledger.model import (
     STATE_KEYS,
 )
 from statledger.operators.landing import with_computed
+from statledger.session import prepare
 
 COUNTER_KEY = ["uuid", "section", "stat_key"]
 
@@ -109,6 +110,7 @@ def counter_regressions(counters: DataFrame, new_counters: DataFrame) -> DataFra
 
 def document_counters(documents: DataFrame) -> DataFrame:
     """Counters a stored raw document supports, by the landing value rules."""
+    prepare(documents.sparkSession)
     parsed = with_computed(documents.select("uuid", "stats_json"), "doc", parse_strict(F.col("stats_json")))
     with_stats = with_computed(parsed, "stats", stats_map(F.col("doc")))
     rows = with_stats.select("uuid", F.explode(converted_entries(F.col("stats"))).alias("e"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statledger.functions.documents import is_null_json, is_string, parse_strict
+from statledger.session import prepare
 
 # A stat file lies directly under stats/ and ends in lower-case ".json"; the file
 # stem is the player id, kept as written.
@@ -61,6 +62,7 @@ def name_cache_entries(name_caches: DataFrame) -> DataFrame:
     string or null; ``pos`` counts every array element, usable or not.
     Columns: cache_id, snapshot_ts, landed_at, pos, uuid, name.
     """
+    prepare(name_caches.sparkSession)
     arrays = name_caches.select(
         "cache_id", "snapshot_ts", "landed_at",
         F.try_variant_get(parse_strict(F.col("text")), "$", "array<variant>").alias("entries"))
