@@ -193,3 +193,13 @@ def test_violation_publishes_nothing(spark, tmp_path):
     after = store.read_state(spark, root)
     assert after.version == before.version
     assert _counters(after) == _counters(before)
+
+
+def test_landing_applied_after_a_newer_one(spark, tmp_path):
+    files, caches = _landings(spark)
+    root = str(tmp_path / "store")
+    sync.sync_landings(spark, files.where(files.snapshot_ts == T2), caches, root)
+    late = sync.sync_landings(spark, files, caches, root)
+    in_order = sync.sync_landings(spark, files, caches, str(tmp_path / "in_order"))
+    assert _counters(late) == _counters(in_order)
+    assert _players(late) == _players(in_order) == _expected_final()
