@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statledger.llm.embeddings import near_vectors
 from statledger.llm.mixing import mix
+from statledger.llm.packing import document_tokens, read_token_blocks, write_token_blocks
 from statledger.llm.sharding import assign_shards
+from statledger.llm.simhash import near_duplicates
 from statledger.llm.tables import read_documents
+from statledger.session import scratch_path
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +31,22 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix(read_documents(spark, data_dir).select("doc_id", "source", "text"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.copies", "source")
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest document id of its near-duplicate group."""
+    found = near_duplicates(read_documents(spark, data_dir), words=3, radius=3)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of neighbours at cosine 0.95 or more, and its group's smallest id."""
+    return near_vectors(read_documents(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids as packed blocks and return what is read back per document."""
+    path = scratch_path(spark, "token-blocks")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_blocks(read_documents(spark, data_dir), path, tokenizer, end_id=1)
+    return document_tokens(read_token_blocks(spark, path))
