@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ from statledger.llm.pieces import cut, gather, remembered, slices
 
 #: Ids of a block; a document never spans two blocks, so a longer one has a block of its own.
 BLOCK_IDS = 1 << 18
+#: Lower-case letters that normalisation leaves alone, and words of them.
+LETTERS = "[a-zß-öø-ÿ]"
+PLAIN = re.compile(f"{LETTERS}+")
 BLOCKS = pa.schema([("file", pa.int32()), ("block", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
                     ("bits", pa.int32()), ("keys", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())),
                     ("data", pa.binary())])
@@ -43,19 +49,40 @@ def unpack(data: bytes, bits: int, first: int, end: int) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
 
 
+def byte_symbols() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: printable Latin-1 as itself, the rest from U+0100 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 def encoder(tokenizer: Tokenizer):
-    """Ids of many texts at once, without special tokens, for tokenizers that drop white space.
+    """Ids of many texts at once, for tokenizers that drop white space, case and composition.
 
-    Such a tokenizer gives a text the ids of its space-separated pieces, so each distinct
-    piece is encoded once and its ids are copied to where it occurs.
+    Such a tokenizer gives a text the ids of its words and marks one after the other, so each
+    distinct piece is encoded once and its ids are copied to where it occurs.  Plain words go
+    straight to the tokenizer's model; everything else goes through all of its steps.
     """
     memo: dict[str, bytes] = {}
+    model, symbols = tokenizer.model, byte_symbols()
 
     def ids_of(new: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        out = []
+        for piece in new:
+            if PLAIN.fullmatch(piece):
+                written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(symbols)
+                out.append(array("I", [t.id for t in model.tokenize(written)]).tobytes())
+            else:
+                out.append(array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
+        return out
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
+        texts = pc.replace_substring(texts, "\n", " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
+            texts = pc.ascii_lower(texts)
+        # A letter and a mark never share a token, so the mark can be a piece of its own.
+        texts = pc.replace_substring_regex(texts, f"({LETTERS})([,.])", r"\1 \2")
         offsets, codes, distinct = cut(texts)
         found = remembered(memo, distinct, ids_of)
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4

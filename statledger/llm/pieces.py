@@ -9,9 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Distinct pieces a task remembers before it starts afresh.
-MEMO = 300_000
+MEMO = 200_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -49,4 +49,5 @@ def gather(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarr
     starts = np.cumsum(lengths) - lengths
     taken = lengths[codes]
     ends = np.cumsum(taken)
-    return flat[np.repeat(starts[codes] - ends + taken, taken) + np.arange(ends[-1] if len(ends) else 0)]
+    return flat[np.repeat((starts[codes] - ends + taken).astype(np.int32), taken)
+                + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
