@@ -141,7 +141,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     files = blocks.groupBy("file").agg(F.sum("n_ids").alias("n"))  # one row per written partition
     before = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
-    return blocks.join(files, "file").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return blocks.join(F.broadcast(files), "file").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
 def document_tokens(blocks: DataFrame, key: str = "doc_id") -> DataFrame:

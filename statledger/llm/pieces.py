@@ -1,4 +1,4 @@
-"""Cut texts at single spaces and handle each distinct piece once per batch."""
+"""Cut texts into pieces and handle each distinct piece once per batch."""
 
 from __future__ import annotations
 
@@ -27,9 +27,9 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES
             start = stop
 
 
-def cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """(offsets, codes, distinct): text i is ``" ".join(distinct[c] for c in codes[offsets[i]:offsets[i + 1]])``."""
-    lists = pc.split_pattern(texts, " ")
+def cut(texts: pa.Array, at: str = " ") -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """(offsets, codes, distinct): text i is ``at.join(distinct[c] for c in codes[offsets[i]:offsets[i + 1]])``."""
+    lists = pc.split_pattern(texts, at)
     coded = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy()
     return offsets - offsets[0], coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()

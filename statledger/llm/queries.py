@@ -13,6 +13,7 @@ from statledger.llm.packing import document_tokens, read_token_blocks, write_tok
 from statledger.llm.sharding import assign_shards
 from statledger.llm.simhash import near_duplicates
 from statledger.llm.tables import read_documents
+from statledger.llm.token_counts import token_counts
 from statledger.session import scratch_path
 
 
@@ -50,3 +51,10 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_blocks(read_documents(spark, data_dir), path, tokenizer, end_id=1)
     return document_tokens(read_token_blocks(spark, path))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's exact number of tokens, and how much of it fits into 1024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts(read_documents(spark, data_dir), tokenizer, budget=1024)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fit_bytes")
