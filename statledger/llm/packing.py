@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statledger.llm.pieces import cut, gather, remembered, slices
+from statledger.llm.pieces import Memo, cut, gather, slices
 
 #: Ids of a block; a document never spans two blocks, so a longer one has a block of its own.
 BLOCK_IDS = 1 << 18
@@ -63,7 +63,6 @@ def encoder(tokenizer: Tokenizer):
     distinct piece is encoded once and its ids are copied to where it occurs.  Plain words go
     straight to the tokenizer's model; everything else goes through all of its steps.
     """
-    memo: dict[str, bytes] = {}
     model, symbols = tokenizer.model, byte_symbols()
 
     def ids_of(new: list[str]) -> list[bytes]:
@@ -76,6 +75,8 @@ def encoder(tokenizer: Tokenizer):
                 out.append(array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
         return out
 
+    known = Memo(ids_of)
+
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
         texts = pc.replace_substring(texts, "\n", " ")
@@ -84,7 +85,7 @@ def encoder(tokenizer: Tokenizer):
         # A letter and a mark never share a token, so the mark can be a piece of its own.
         texts = pc.replace_substring_regex(texts, f"({LETTERS})([,.])", r"\1 \2")
         offsets, codes, distinct = cut(texts)
-        found = remembered(memo, distinct, ids_of)
+        found = known(distinct)
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         sums = np.concatenate([[0], np.cumsum(lengths[codes])])
         return gather(np.frombuffer(b"".join(found), "<u4"), lengths, codes), np.diff(sums[offsets])

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that are cut at once; a longer text is handled alone.
 SLICE_BYTES = 1 << 20
-#: Distinct pieces a task remembers before it starts afresh.
-MEMO = 200_000
+#: Most distinct pieces that a task remembers.
+MEMO = 400_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -35,13 +35,26 @@ def cut(texts: pa.Array, at: str = " ") -> tuple[np.ndarray, np.ndarray, list[st
     return offsets - offsets[0], coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()
 
 
-def remembered(memo: dict, keys: list[str], make: Callable[[list[str]], list]) -> list:
-    """The value of each key, from ``memo`` or else from ``make``; memo stays under MEMO entries."""
-    if len(memo) > MEMO:
-        memo.clear()
-    if new := [k for k in keys if k not in memo]:
-        memo.update(zip(new, make(new)))
-    return [memo[k] for k in keys]
+class Memo:
+    """Values of the distinct pieces a task has met; those not met for long are forgotten."""
+
+    def __init__(self, make: Callable[[list[str]], list], most: int = MEMO):
+        self.make, self.most = make, most
+        self.recent: dict[str, object] = {}
+        self.older: dict[str, object] = {}
+
+    def __call__(self, keys: list[str]) -> list:
+        if len(self.recent) > self.most // 2:
+            self.recent, self.older = {}, self.recent
+        new = []
+        for key in keys:
+            if key not in self.recent:
+                if key in self.older:
+                    self.recent[key] = self.older[key]
+                else:
+                    new.append(key)
+        self.recent.update(zip(new, self.make(new)))
+        return [self.recent[k] for k in keys]
 
 
 def gather(flat: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from statledger.llm.packing import byte_symbols
-from statledger.llm.pieces import cut, remembered, slices
+from statledger.llm.pieces import Memo, cut, slices
 
 #: How byte-level encodings split text before merging: contractions, then runs of letters,
 #: digits or other marks with one leading space, then white space up to the last one.
@@ -46,7 +47,7 @@ class PrefixCounter:
         self.vocab = {t for t in stated["model"]["vocab"] if t not in plain}
         self.longest = max(map(len, self.vocab))
         self.fits: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.before, self.last, self.counts = "", [""], [0]
 
     def fit(self, before: str, token: str) -> bool:
         known = self.fits.get((before, token))
@@ -57,12 +58,18 @@ class PrefixCounter:
             self.fits[before, token] = known
         return known
 
-    def word(self, text: str) -> list[int]:
-        """Counts after 1, 2, ... bytes of a text that the encoding doesn't split."""
+    def word(self, text: str) -> bytes | list[int]:
+        """Counts after 1, 2, ... bytes of a text that the encoding doesn't split.
+
+        What it shares with the start of the word before it is not worked out again.
+        """
         written = text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(self.symbols)
-        vocab, fits, last, counts = self.vocab, self.fits, [""], [0]
-        for end in range(1, len(written) + 1):
-            for start in range(max(0, end - self.longest), end):
+        vocab, fits, last, counts = self.vocab, self.fits, self.last, self.counts
+        same = len(commonprefix((self.before, written)))
+        del last[same + 1:], counts[same + 1:]
+        self.before = written
+        for end in range(same + 1, len(written) + 1):
+            for start in range(end - self.longest if end > self.longest else 0, end):
                 token = written[start:end]
                 if token in vocab:
                     fit = fits.get((last[start], token))
@@ -70,12 +77,12 @@ class PrefixCounter:
                         last.append(token)
                         counts.append(counts[start] + 1)
                         break
-        return counts[1:]
+        return bytes(counts[1:]) if counts[-1] < 256 and len(counts) < 256 else counts[1:]
 
-    def plain(self, text: str) -> list[int]:
+    def plain(self, text: str) -> bytes | list[int]:
         """Counts after each byte of a text without special tokens."""
         parts = SPLIT.findall(text)
-        found = remembered(self.words, parts, lambda new: list(map(self.word, new)))
+        found = list(map(self.word, parts))
         if len(found) == 1 and parts[0] not in SHORT_ENDS and not text.isspace():
             return found[0]
         base, out = 0, []
@@ -91,7 +98,7 @@ class PrefixCounter:
             out[first:first + len(counts)] = [before + c for c in counts]
         return out
 
-    def prefixes(self, text: str) -> list[int]:
+    def prefixes(self, text: str) -> bytes | list[int]:
         """Counts after each byte of a text; special tokens count once, at their last byte."""
         if not any(s in text for s in self.special):
             return self.plain(text)
@@ -104,10 +111,10 @@ class PrefixCounter:
         return out
 
 
-def _fitting(text: str, counts: list[int], budget: int) -> int:
+def _fitting(text: str, counts: bytes | list[int], budget: int) -> int:
     """Bytes of the longest prefix of whole characters that has ``budget`` tokens or fewer."""
     raw = np.frombuffer(text.encode() + b" ", np.uint8)[1:]
-    fine = np.flatnonzero((np.array(counts, np.int64) <= budget) & ((raw & 0xC0) != 0x80))
+    fine = np.flatnonzero((np.array([*counts], np.int64) <= budget) & ((raw & 0xC0) != 0x80))
     return int(fine[-1]) + 1 if len(fine) else 0
 
 
@@ -123,10 +130,13 @@ def token_counts(docs: DataFrame, tokenizer_file: str, budget: int, key: str = "
     stated = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PrefixCounter(stated), {}
+        counter = PrefixCounter(stated)
 
         def of_pieces(new: list[str]) -> list[list[int]]:
-            return [counter.prefixes(p) for p in new]
+            found = {p: counter.prefixes(p) for p in sorted(new)}
+            return [found[p] for p in new]
+
+        known = Memo(of_pieces)
 
         for batch, texts in slices(batches, "text"):
             # The encoding always splits before a lone space and between a letter and a mark.
@@ -134,7 +144,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, budget: int, key: str = "
             whole = pc.match_substring_regex(texts, WIDE).to_pylist()
             parted = pc.replace_substring_regex(pc.replace_substring(texts, " ", "\0 "), r"([a-zA-Zß-öø-ÿ])([,.\n])", "\\1\0\\2")
             offsets, codes, distinct = cut(parted, "\0")
-            counts = remembered(known, distinct, of_pieces)
+            counts = known(distinct)
             totals = np.array([c[-1] if c else 0 for c in counts], np.int64)
             n_tokens, fits, stored = [], [], []
             for i, (first, end) in enumerate(zip(offsets, offsets[1:])):
@@ -143,7 +153,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, budget: int, key: str = "
                     own = counter.prefixes(text)
                     n_tokens.append(own[-1] if own else 0)
                     fits.append(_fitting(text, own, budget))
-                    stored.append(np.array(own, "<i4").tobytes() if with_prefixes else None)
+                    stored.append(np.array([*own], "<i4").tobytes() if with_prefixes else None)
                     continue
                 upto = np.cumsum(totals[codes[first:end]])
                 n_tokens.append(int(upto[-1]))
