@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statledger.llm.embeddings import near_vectors
+from statledger.llm.language import identify, learn
 from statledger.llm.mixing import mix
 from statledger.llm.packing import document_tokens, read_token_blocks, write_token_blocks
 from statledger.llm.sharding import assign_shards
@@ -58,3 +59,12 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = token_counts(read_documents(spark, data_dir), tokenizer, budget=1024)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fit_bytes")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; one document in four is held out from learning."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    models = learn(docs.where(~held_out))
+    return identify(docs, models).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred",
+                                         "score", "cross_entropy", "rejected")
