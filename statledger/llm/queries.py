@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statledger.llm import toxicity
 from statledger.llm.embeddings import near_vectors
 from statledger.llm.language import identify, learn
+from statledger.llm.leaks import leaks
 from statledger.llm.mixing import mix
 from statledger.llm.packing import document_tokens, read_token_blocks, write_token_blocks
 from statledger.llm.sharding import assign_shards
@@ -68,3 +70,17 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = learn(docs.where(~held_out))
     return identify(docs, models).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred",
                                          "score", "cross_entropy", "rejected")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; one labelled document in three is held out from learning."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.learn(docs, read_documents(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                                    (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it was found."""
+    return leaks(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark")).drop("text_mark")
