@@ -134,37 +134,57 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     return models
 
 
+#: What identification returns for a text.
+RESULT = (("lang_pred", "string"), ("score", "double"), ("cross_entropy", "double"), ("letters", "long"), ("rejected", "boolean"))
+
+
+def judged(models: LanguageModels | None, texts: pa.Array) -> list[pa.Array]:
+    """The columns of RESULT for texts without NULL."""
+    if models:
+        entropy, n = models.texts(texts)
+        best = entropy.argmin(axis=1)
+        least = entropy[np.arange(len(best)), best]
+        apart = np.exp(-np.minimum(n, 100)[:, None] * (entropy - least[:, None]))
+        scores = np.where(n > 0, 1 / apart.sum(axis=1), 0.0)
+        names = np.where(n > 0, np.array(models.languages, object)[best], NO_LANGUAGE)
+        rejected = (n == 0) | ((n >= LETTERS) & (least > models.limits[best]))
+    else:
+        n = pc.count_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        least, scores, names, rejected = np.zeros(len(n)), np.zeros(len(n)), [NO_LANGUAGE] * len(n), n == 0
+    return [pa.array(list(names), pa.string()), pa.array(scores, pa.float64()), pa.array(least, pa.float64()),
+            pa.array(n, pa.int64()), pa.array(rejected, pa.bool_())]
+
+
 def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text", key: str = "doc_id",
              carry: list[str] | None = None) -> DataFrame:
     """Per document its ``carry`` columns (default: the key), ``lang_pred``, ``score``, ``cross_entropy``, ``letters`` and ``rejected``.
 
     The language with the lowest cross-entropy per character wins, the first by name in a
-    tie.  Texts without letters are "und" and rejected, as are all texts without models;
-    others are rejected if even the best model finds them unlikelier than its calibrated limit.
+    tie.  Texts without letters are "und" and rejected; others are rejected if even the
+    best model finds them unlikelier than its calibrated limit.  Without models all are "und"
+    and those with letters stay.
     """
     carry = [key] if carry is None else carry
     schema = docs.select(*carry).schema
     source = docs.select(*carry, docs[text].alias(free_name(docs, "judged_text")))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, name, 4 << 20):
-            if models:
-                entropy, n = models.texts(texts)
-                best = entropy.argmin(axis=1)
-                least = entropy[np.arange(len(best)), best]
-                apart = np.exp(-np.minimum(n, 100)[:, None] * (entropy - least[:, None]))
-                scores = np.where(n > 0, 1 / apart.sum(axis=1), 0.0)
-                names = np.where(n > 0, np.array(models.languages, object)[best], NO_LANGUAGE)
-                out = (n == 0) | ((n >= LETTERS) & (least > models.limits[best]))
-            else:
-                least, n, scores = np.zeros(len(texts)), np.zeros(len(texts), int), np.zeros(len(texts))
-                names, out = [NO_LANGUAGE] * len(texts), np.ones(len(texts), bool)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(carry))), pa.array(list(names), pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(least, pa.float64()), pa.array(n, pa.int64()), pa.array(out, pa.bool_())],
-                [*carry, "lang_pred", "score", "cross_entropy", "letters", "rejected"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(carry)], *judged(models, texts)], [*carry, *(c for c, _ in RESULT)])
 
     name = source.columns[-1]
-    for column, kind in (("lang_pred", "string"), ("score", "double"), ("cross_entropy", "double"), ("letters", "long"), ("rejected", "boolean")):
+    for column, kind in RESULT:
         schema = schema.add(column, kind)
-    return source.mapInArrow(judge, schema)
+    return source.mapInArrow(work, schema)
+
+
+def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose language is rejected, by models learnt from their own labels."""
+    models = learn(docs, text, lang, key)
+
+    @F.arrow_udf("boolean")
+    def rejected(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([judged(models, part)[-1] for _, part in slices(iter([batch]), "text", 4 << 20)] or [pa.array([], pa.bool_())])
+
+    return docs.where(~rejected(docs[text]))
