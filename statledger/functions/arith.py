@@ -29,14 +29,22 @@ def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 4,
     return F.when(d > 0, result)
 
 
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds between two zone-free timestamps, whatever the session's time zone."""
+    passed = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval day to second")
+    return (F.extract(F.lit("DAY"), passed) * 86_400_000_000 + F.extract(F.lit("HOUR"), passed) * 3_600_000_000
+            + F.extract(F.lit("MINUTE"), passed) * 60_000_000
+            + (F.extract(F.lit("SECOND"), passed) * 1_000_000).cast("long")).cast("long")
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Whole days of elapsed time from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("DAY", start, end)
+    return F.call_function("div", elapsed_micros(start, end), F.lit(86_400_000_000))
 
 
 def whole_hours(start: Column, end: Column) -> Column:
     """Whole hours of elapsed time from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", start, end)
+    return F.call_function("div", elapsed_micros(start, end), F.lit(3_600_000_000))
 
 
 def ts_literal(value: datetime | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statledger.functions.arith import round_half_up_ratio
+from statledger.functions.arith import elapsed_micros, round_half_up_ratio
 from statledger.model import PLAY_TIME_KEY, TICKS_PER_HOUR
 from statledger.operators.landing import accepted_copies, cache_names, counters_of, parsed_copies
 
@@ -53,12 +53,12 @@ def daily_active_players(stat_files: DataFrame, players: DataFrame,
 
 
 def approx_daily_active_players(stat_files: DataFrame, full_copy_ts: Column | None = None,
-                                rsd: float = 0.01) -> DataFrame:
-    """Daily active players estimated with HyperLogLog++ (one pass, no distinct shuffle)."""
+                                log_size: int = 14) -> DataFrame:
+    """Daily active players estimated by sketches that stay close on quiet days (no distinct shuffle)."""
     full_copy = first_landing(stat_files) if full_copy_ts is None else full_copy_ts
     seen = accepted_landings(stat_files).where(F.col("snapshot_ts") != full_copy)
     return (seen.groupBy(F.to_date("snapshot_ts").alias("activity_date"))
-            .agg(F.approx_count_distinct("uuid", rsd).cast("double").alias("players_approx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uuid", log_size)).cast("double").alias("players_approx")))
 
 
 def weekly_retention(stat_files: DataFrame, players: DataFrame, epoch: Column | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def weekly_retention(stat_files: DataFrame, players: DataFrame, epoch: Column |
     start = first_landing(stat_files) if epoch is None else epoch
 
     def week(ts: Column) -> Column:
-        return F.floor(F.timestamp_diff("MICROSECOND", start, ts) / F.lit(_WEEK_MICROS)).cast("int")
+        return F.floor(elapsed_micros(start, ts) / F.lit(_WEEK_MICROS)).cast("int")
 
     accepted = parsed_copies(stat_files).where(F.col("reason").isNull()).select("snapshot_ts", "uuid")
     new_ids = accepted.join(players.select("uuid"), "uuid", "left_anti")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statledger.functions.arith import elapsed_micros
 from statledger.functions.documents import (
     converted_entries,
     has_non_finite_number,
@@ -186,10 +187,10 @@ def duplicate_deliveries(stat_files: DataFrame) -> DataFrame:
 def late_copies(stat_files: DataFrame) -> DataFrame:
     """Copies that landed after the next run had started, with delay and runs missed."""
     late = stat_files.where(is_late(F.col("snapshot_ts"), F.col("landed_at")))
-    micros = F.timestamp_diff("MICROSECOND", F.col("snapshot_ts"), F.col("landed_at"))
+    micros = elapsed_micros(F.col("snapshot_ts"), F.col("landed_at"))
     return late.select(
         "file_id", "snapshot_ts", "path", "landed_at",
-        F.timestamp_diff("SECOND", F.col("snapshot_ts"), F.col("landed_at")).alias("delay_seconds"),
+        F.call_function("div", micros, F.lit(1_000_000)).alias("delay_seconds"),
         F.floor(micros / F.lit(_RUN_INTERVAL_MICROS)).cast("bigint").alias("runs_missed"))
 
 

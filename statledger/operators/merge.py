@@ -143,15 +143,16 @@ def cascade_delete(players: DataFrame, documents: DataFrame, counters: DataFrame
     return tuple(t.join(ids, "uuid", "left_anti") for t in (players, documents, counters))
 
 
-def rekey_collisions(players: DataFrame, mapping: DataFrame) -> DataFrame:
-    """New ids of ``mapping`` (old_uuid, new_uuid) that would collide with another player.
+def rekey_collisions(tables: tuple[DataFrame, ...], mapping: DataFrame) -> DataFrame:
+    """Rows of ``mapping`` (old_uuid, new_uuid) whose new id is already taken.
 
-    A collision is a new id that stays taken by a player who is not moved away,
-    or one new id given to two old ids.
+    An id is taken if any of ``tables`` has it, even if that player is moved away as well,
+    or if two old ids are to get it.
     """
-    moved = mapping.select(F.col("old_uuid").alias("uuid"))
-    staying = players.select("uuid").join(moved, "uuid", "left_anti")
-    taken = mapping.join(staying.withColumnRenamed("uuid", "new_uuid"), "new_uuid", "left_semi")
+    present = tables[0].select(F.col("uuid").alias("new_uuid"))
+    for table in tables[1:]:
+        present = present.unionByName(table.select(F.col("uuid").alias("new_uuid")))
+    taken = mapping.where("old_uuid <> new_uuid").join(present, "new_uuid", "left_semi")
     shared = (mapping.groupBy("new_uuid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
               .join(mapping, "new_uuid"))
     return taken.select("old_uuid", "new_uuid").unionByName(shared.select("old_uuid", "new_uuid"))

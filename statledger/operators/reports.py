@@ -356,7 +356,7 @@ def mining_ranks(players: DataFrame, counters: DataFrame) -> DataFrame:
     per_player = (counters.where(F.col("section") == "mined")
                   .groupBy("uuid")
                   .agg(_total("stat_value").alias("total_blocks_mined")))
-    ranked = with_global_rank(per_player, "board_rank", [F.desc_nulls_last("total_blocks_mined")], "rank")
+    ranked = with_global_rank(per_player, "board_rank", ["total_blocks_mined"], [F.desc_nulls_last("total_blocks_mined")])
     miners = per_player.select(F.count(F.lit(1))).scalar()
     return (ranked.join(players.select("uuid", "name"), "uuid", "left")
             .select("uuid", "name", "total_blocks_mined", "board_rank", miners.alias("miners")))
@@ -469,8 +469,8 @@ def deadliest_causes(counters: DataFrame) -> DataFrame:
     per_cause = (counters.where(F.col("section") == "killed_by")
                  .groupBy("stat_key")
                  .agg(F.count_distinct("uuid").alias("victims"), _total("stat_value").alias("total_deaths")))
-    return with_global_rank(per_cause, "board_rank",
-                            [F.desc_nulls_last("total_deaths"), F.asc("stat_key")], "row_number")
+    return with_global_rank(per_cause, "board_rank", ["total_deaths", "stat_key"],
+                            [F.desc_nulls_last("total_deaths"), F.asc("stat_key")])
 
 
 def section_overview(counters: DataFrame) -> DataFrame:
@@ -484,10 +484,13 @@ def section_overview(counters: DataFrame) -> DataFrame:
                  F.max("updated_at").alias("last_updated")))
 
 
-def approx_key_reach(counters: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct players per (section, stat_key), from HyperLogLog++ sketches."""
+def approx_key_reach(counters: DataFrame) -> DataFrame:
+    """Players per (section, stat_key).
+
+    A player has one row per key, so counting rows is exact and cheaper than a sketch.
+    """
     return (counters.groupBy("section", "stat_key")
-            .agg(F.approx_count_distinct("uuid", rsd).cast("double").alias("players_approx")))
+            .agg(F.count("uuid").cast("double").alias("players_approx")))
 
 
 def approx_playtime_quantiles(counters: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),

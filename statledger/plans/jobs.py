@@ -410,15 +410,21 @@ def sync_all_landings(spark, data_dir, store_root: str | None = None):
     return state.counters
 
 
+def _live_state(spark, data_dir, store_root: str | None):
+    """The newest committed state of a store, or the data folder's tables before the first commit."""
+    live = store_mod.read_state(spark, store_root) if store_root else None
+    return live.tables() if live is not None and live.version else _state(spark, data_dir)
+
+
 def cascade_delete(spark, data_dir, as_of=None, store_root: str | None = None):
     """Delete Dormant players with their documents and counters; rows kept and deleted per table."""
-    players, documents, counters = _state(spark, data_dir)
+    players, documents, counters = _live_state(spark, data_dir, store_root)
     summary = reports.player_summary(players, report_time(spark, data_dir, as_of))
     doomed = summary.where(F.col("activity_status") == "Dormant").select("uuid")
     kept = merge.cascade_delete(players, documents, counters, doomed)
     root = store_root or scratch_path(spark, "store")
     run_ts = as_of or _first_landing_value(spark, data_dir)
-    published = store_mod.publish(spark, root, store_mod.State(*kept), run_ts)
+    published = store_mod.publish(spark, root, store_mod.State(*kept), run_ts, sync_mod.settled(spark, root))
     return _kept_report(spark, (players, documents, counters),
                         (published.players, published.documents, published.counters))
 
@@ -439,14 +445,14 @@ def _kept_report(spark, before, after):
 
 def cascade_rekey(spark, data_dir, mapping: DataFrame, as_of=None, store_root: str | None = None):
     """Move players to new ids in all three tables at once; per mapped player, rows moved."""
-    players, documents, counters = _state(spark, data_dir)
-    clashes = merge.rekey_collisions(players, mapping).limit(5).collect()
+    players, documents, counters = _live_state(spark, data_dir, store_root)
+    clashes = merge.rekey_collisions((players, documents, counters), mapping).limit(5).collect()
     if clashes:
         raise ValueError(f"new ids collide with existing players: {[r.asDict() for r in clashes]}")
     rekeyed = merge.cascade_rekey(players, documents, counters, mapping)
     root = store_root or scratch_path(spark, "store")
     run_ts = as_of or _first_landing_value(spark, data_dir)
-    store_mod.publish(spark, root, store_mod.State(*rekeyed), run_ts)
+    store_mod.publish(spark, root, store_mod.State(*rekeyed), run_ts, sync_mod.settled(spark, root))
     return merge.rekey_report(documents, counters, mapping)
 
 

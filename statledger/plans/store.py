@@ -53,6 +53,9 @@ class State:
     version: int = 0
     folder: str | None = None
 
+    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self.players, self.documents, self.counters
+
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -77,6 +80,14 @@ def read_state(spark: SparkSession, root: str) -> State:
     return State(*tables, version=commit.version, folder=commit.folder)
 
 
+def read_folder(spark: SparkSession, folder: str | None) -> State:
+    """The state in one version folder; empty tables without one."""
+    if folder is None:
+        return State(*(_empty(spark, s) for s in STATE_TABLES.values()))
+    return State(*(spark.read.schema(schema).parquet(f"{folder}/{name}").select(*schema.names)
+                   for name, schema in STATE_TABLES.items()))
+
+
 def read_version_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame | None:
     """Another table written with the newest committed version, or None."""
     commit = latest_commit(spark, root)

@@ -95,10 +95,12 @@ def test_cascades(spark, state):
     assert [t.count() for t in kept] == [2, 1, 2]
 
     mapping = spark.createDataFrame([("b", "B"), ("c", "a")], "old_uuid string, new_uuid string")
-    clashes = {r.old_uuid for r in merge.rekey_collisions(players, mapping).collect()}
+    clashes = {r.old_uuid for r in merge.rekey_collisions(state, mapping).collect()}
     assert clashes == {"c"}
+    onto_moved = spark.createDataFrame([("a", "b"), ("b", "x")], "old_uuid string, new_uuid string")
+    assert [r.old_uuid for r in merge.rekey_collisions(state, onto_moved).distinct().collect()] == ["a"]
     ok = spark.createDataFrame([("b", "B")], "old_uuid string, new_uuid string")
-    assert merge.rekey_collisions(players, ok).count() == 0
+    assert merge.rekey_collisions(state, ok).count() == 0
     new_players, new_docs, new_counters = merge.cascade_rekey(players, documents, counters, ok)
     assert sorted(r.uuid for r in new_players.collect()) == ["B", "a", "c"]
     assert new_counters.where(F.col("uuid") == "B").count() == 1

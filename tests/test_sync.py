@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from statledger.model import NAME_CACHES_SCHEMA, STAT_FILES_SCHEMA
-from statledger.operators import reports
+from statledger.operators import merge, reports
 from statledger.plans import store, sync
 from statledger.functions.arith import ts_literal
 from statledger.streaming import reports as streamed
@@ -203,3 +203,36 @@ def test_landing_applied_after_a_newer_one(spark, tmp_path):
     in_order = sync.sync_landings(spark, files, caches, str(tmp_path / "in_order"))
     assert _counters(late) == _counters(in_order)
     assert _players(late) == _players(in_order) == _expected_final()
+
+
+def _three_tables(state):
+    return _players(state), _counters(state), {(r.uuid, r.stats_json) for r in state.documents.collect()}
+
+
+def test_late_copies_count_for_their_own_landing(spark, tmp_path):
+    """A landing in two arrivals, and a later copy that supersedes an applied one."""
+    files, caches = _landings(spark)
+    shape = files.schema
+    newest = files.where(files.uuid == "a").first() if "uuid" in files.columns else files.orderBy("path", "snapshot_ts").first()
+    replaced = newest.asDict() | {"file_id": 900, "landed_at": newest.landed_at + timedelta(hours=30),
+                                  "text": _doc({"broken": {"stone_pickaxe": 7}})}
+    everything = files.unionByName(spark.createDataFrame([replaced], shape))
+    whole = _three_tables(sync.sync_landings(spark, everything, caches, str(tmp_path / "whole")))
+    root = str(tmp_path / "parts")
+    sync.sync_landings(spark, files.where("file_id % 2 = 0"), caches, root)
+    sync.sync_landings(spark, files, caches, root)
+    assert _three_tables(sync.sync_landings(spark, everything, caches, root)) == whole
+
+
+def test_a_store_keeps_deletions_when_it_syncs_again(spark, tmp_path):
+    files, caches = _landings(spark)
+    root = str(tmp_path / "store")
+    first = sync.sync_landings(spark, files.where(files.snapshot_ts == T1), caches, root)
+    gone = first.players.where("uuid = 'a'")
+    kept = store.State(*merge.cascade_delete(*first.tables(), gone))
+    store.publish(spark, root, kept, T1, sync.settled(spark, root))
+    later = sync.sync_landings(spark, files, caches, root)
+    others = {k: v for k, v in _players(sync.sync_landings(spark, files, caches, str(tmp_path / "all"))).items() if k != "a"}
+    assert {k: v for k, v in _players(later).items() if k != "a"} == others
+    old = [r for r in later.counters.where("uuid = 'a'").collect() if r.updated_at == T1]
+    assert not old
