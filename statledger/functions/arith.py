@@ -31,10 +31,8 @@ def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 4,
 
 def elapsed_micros(start: Column, end: Column) -> Column:
     """Microseconds between two zone-free timestamps, whatever the session's time zone."""
-    passed = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval day to second")
-    return (F.extract(F.lit("DAY"), passed) * 86_400_000_000 + F.extract(F.lit("HOUR"), passed) * 3_600_000_000
-            + F.extract(F.lit("MINUTE"), passed) * 60_000_000
-            + (F.extract(F.lit("SECOND"), passed) * 1_000_000).cast("long")).cast("long")
+    passed = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second")
+    return (passed.cast("decimal(30,6)") * 1_000_000).cast("long")
 
 
 def whole_days(start: Column, end: Column) -> Column:
