@@ -179,9 +179,12 @@ def find_items(docs: DataFrame, items: Items, sample: int) -> DataFrame:
     def judge(words: np.ndarray, place: int, item: int) -> tuple[float, float]:
         length = len(items.codes[item])
         near = words[max(0, place * BLOCK - length):(place + PASSAGE) * BLOCK + length].tolist()
-        share = in_order(items.masks[item], near, length) / length
+        masks, present = items.masks[item], set(near)
+        # No more can be in order than occurs at all, which rules out most passages.
+        if sum(masks[w].bit_count() for w in present & masks.keys()) < PARAPHRASE * length:
+            return 0.0, 0.0
         answer = items.answers[item] - {0}
-        return share, len(answer & set(near)) / len(answer) if answer else 1.0
+        return in_order(masks, near, length) / length, len(answer & present) / len(answer) if answer else 1.0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
