@@ -100,7 +100,7 @@ def counter_deltas(stat_files: DataFrame) -> DataFrame:
     The window runs over the narrow (uuid, snapshot_ts) pairs only; counter rows
     meet their predecessors through an equi-join on the full counter key.
     """
-    accepted = parsed_copies(stat_files).where(F.col("reason").isNull())
+    accepted = parsed_copies(stat_files, "entries").where(F.col("reason").isNull())
     prev = Window.partitionBy("uuid").orderBy("snapshot_ts")
     chain = (accepted.select("uuid", "snapshot_ts")
              .withColumn("prev_snapshot_ts", F.lag("snapshot_ts").over(prev))

@@ -51,7 +51,7 @@ def judge(copies: DataFrame) -> DataFrame:
     prepare(copies.sparkSession)
     wrapped = with_computed(copies, "_wrapped", wrap_text(F.col("text")))
     parsed = with_computed(wrapped, "doc", unwrap_value(F.col("_wrapped"))).drop("_wrapped")
-    # The text is read for the last time here, so later steps need not carry it.
+    # The verdict reads the text for the last time here, so only jobs that return it carry it on.
     flagged = parsed.withColumns({
         "_unreadable": F.col("text").isNull(),
         "_non_finite": F.when(F.col("doc").isNull() & F.col("text").isNotNull(),
@@ -66,6 +66,11 @@ def judge(copies: DataFrame) -> DataFrame:
                          ).drop("_unreadable", "_non_finite")
 
 
+def stored_text() -> F.Column:
+    """``stats_json``: an accepted copy's text as it landed, which is one valid JSON value; else NULL."""
+    return F.when(F.col("reason").isNull(), F.col("text")).alias("stats_json")
+
+
 def classify_copies(stat_files: DataFrame) -> DataFrame:
     """The counting copy of every stat file per landing, parsed and judged.
 
@@ -90,7 +95,7 @@ def judged_landing_rows(stat_files: DataFrame) -> DataFrame:
     return judge(rows).select(
         "file_id", "snapshot_ts", "landed_at", "path", "is_stat_file", "uuid",
         F.when(F.col("is_stat_file"), F.col("reason")).alias("reason"),
-        F.when(F.col("is_stat_file") & F.col("reason").isNull(), F.to_json("doc")).alias("stats_json"),
+        stored_text(),
         "entries")
 
 
@@ -103,20 +108,15 @@ def counting_judged(judged_rows: DataFrame) -> DataFrame:
             .drop("_copy_rank"))
 
 
-def parsed_copies(stat_files: DataFrame) -> DataFrame:
-    """Judged counting copies, variant-free, computed once and checkpointed.
+def parsed_copies(stat_files: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """``snapshot_ts``, ``uuid``, ``reason`` and ``columns`` of the judged counting copies, checkpointed.
 
     For jobs that read the verdicts in several branches: the documents are
-    parsed by one job and written to the shared checkpoint folder, and every
-    branch reads that copy instead of parsing again.  Columns: snapshot_ts, uuid,
-    path, file_id, reason, stats_json (accepted copies only), entries.
+    parsed by one job, only what the branches need is written to the shared
+    checkpoint folder, and every branch reads that instead of parsing again.
     """
     shared_dir(stat_files.sparkSession)
-    narrow = classify_copies(stat_files).select(
-        "snapshot_ts", "uuid", "path", "file_id", "reason",
-        F.when(F.col("reason").isNull(), F.to_json("doc")).alias("stats_json"),
-        "entries")
-    return narrow.checkpoint()
+    return classify_copies(stat_files).select("snapshot_ts", "uuid", "reason", *columns).checkpoint()
 
 
 def accepted_copies(stat_files: DataFrame) -> DataFrame:
@@ -148,8 +148,8 @@ def reject_documents(stat_files: DataFrame) -> DataFrame:
 
 
 def raw_documents(stat_files: DataFrame) -> DataFrame:
-    """Each accepted document re-serialised as normalised JSON, unknown fields included."""
-    return accepted_copies(stat_files).select("snapshot_ts", "uuid", F.to_json("doc").alias("stats_json"))
+    """Each accepted document as it landed: unknown fields and numbers of any length included."""
+    return accepted_copies(stat_files).select("snapshot_ts", "uuid", stored_text())
 
 
 def cache_names(name_caches: DataFrame) -> DataFrame:

@@ -216,7 +216,7 @@ STATE_SCHEMAS = {
 # Declared rules as a data check
 
 
-def _violation(df: DataFrame, table: str, rule: str, source_id: Column | None, uuid: Column,
+def _violation(df: DataFrame, table: str, rule: str | Column, source_id: Column | None, uuid: Column,
                detail: Column | None) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
@@ -228,18 +228,20 @@ def _violation(df: DataFrame, table: str, rule: str, source_id: Column | None, u
 def landing_violations(classified: DataFrame) -> DataFrame:
     """Rule violations in stat-file copies that are otherwise usable (accepted or rejected for limits)."""
     usable = classified.where(F.col("reason").isNull() | (F.col("reason") == "limits"))
-    ids = usable.where(F.length("uuid") > MAX_ID_LENGTH)
-    entries = (usable.select("file_id", "uuid", F.explode("entries").alias("e"))
-               .where(F.col("e.kind").isin("int", "overflow")))
     max_counter = F.lit(str(MAX_COUNTER)).cast("decimal(38,0)")
-    out_of_range = entries.where((F.col("e.kind") == "overflow") | (F.col("e.value") < 0)
-                                 | (F.col("e.value") > max_counter))
-    long_keys = entries.where(F.length("e.stat_key") > MAX_KEY_LENGTH)
-    return (_violation(ids, "stat_files", "id_length", F.col("file_id"), F.col("uuid"), F.col("uuid"))
-            .unionByName(_violation(out_of_range, "stat_files", "value_range", F.col("file_id"), F.col("uuid"),
-                                    F.col("e.stat_key")))
-            .unionByName(_violation(long_keys, "stat_files", "key_length", F.col("file_id"), F.col("uuid"),
-                                    F.col("e.stat_key"))))
+    numbers = F.filter("entries", lambda e: e["kind"].isin("int", "overflow"))
+    out_of_range = F.filter(numbers, lambda e: (e["kind"] == "overflow") | (e["value"] < 0) | (e["value"] > max_counter))
+    long_keys = F.filter(numbers, lambda e: F.length(e["stat_key"]) > MAX_KEY_LENGTH)
+    long_id = F.filter(F.array("uuid"), lambda i: F.length(i) > MAX_ID_LENGTH)
+
+    def broken(rule: str, details: Column) -> Column:
+        return F.transform(details, lambda d: F.struct(F.lit(rule).alias("rule"), d.alias("detail")))
+
+    # All rules in one pass over the copies, so that each document is parsed once.
+    found = F.concat(broken("id_length", long_id), broken("value_range", out_of_range["stat_key"]),
+                     broken("key_length", long_keys["stat_key"]))
+    rows = usable.select("file_id", "uuid", F.explode(found).alias("v"))
+    return _violation(rows, "stat_files", F.col("v.rule"), F.col("file_id"), F.col("uuid"), F.col("v.detail"))
 
 
 def cache_violations(cache_entries: DataFrame) -> DataFrame:

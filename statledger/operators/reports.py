@@ -9,7 +9,7 @@ rows.  ``as_of`` is a timestamp_ntz column (a literal or a scalar subquery).
 Conventions shared by all reports:
 
 * sums are exact decimals (``decimal(30,0)``), NULL values ignored;
-* distinct key counts compare keys exactly;
+* a player has one row per section and key, so counting rows counts keys (or players);
 * name lookups ignore case (Unicode lower-case mapping); ids and keys do not;
 * "whole days/hours" are elapsed time truncated toward zero;
 * ties are broken by ``uuid`` and then ``stat_key`` so results are deterministic.
@@ -167,21 +167,11 @@ def namesakes(players: DataFrame) -> DataFrame:
 
 
 def player_section_totals(counters: DataFrame) -> DataFrame:
-    """One row per (uuid, section): total, distinct keys, rows and last update.
-
-    The first aggregation is per key, so repeated rows of one key count once
-    in ``key_count`` but twice in ``total`` and ``row_count``, as a relational
-    sum over the rows would.
-    """
-    per_key = (counters.groupBy("uuid", "section", "stat_key")
-               .agg(F.sum("stat_value").alias("key_total"),
-                    F.count(F.lit(1)).alias("key_rows"),
-                    F.max("updated_at").alias("key_updated")))
-    return (per_key.groupBy("uuid", "section")
-            .agg(_total("key_total").alias("total"),
+    """One row per (uuid, section): total, number of keys and last update."""
+    return (counters.groupBy("uuid", "section")
+            .agg(_total("stat_value").alias("total"),
                  F.count(F.lit(1)).alias("key_count"),
-                 F.sum("key_rows").cast("bigint").alias("row_count"),
-                 F.max("key_updated").alias("last_updated")))
+                 F.max("updated_at").alias("last_updated")))
 
 
 def section_totals(players: DataFrame, counters: DataFrame) -> DataFrame:
@@ -192,18 +182,13 @@ def section_totals(players: DataFrame, counters: DataFrame) -> DataFrame:
 
 
 def _wide_section_stats(counters: DataFrame, sums: Iterable[tuple[str, str]],
-                        key_counts: Iterable[tuple[str, str]], row_counts: Iterable[tuple[str, str]] = ()) -> DataFrame:
-    """One row per uuid with chosen per-section sums, key counts and row counts."""
-    sums, key_counts, row_counts = list(sums), list(key_counts), list(row_counts)
-    wanted = sorted({s for _, s in sums + key_counts + row_counts})
-    per_key = (counters.where(F.col("section").isin(wanted))
-               .groupBy("uuid", "section", "stat_key")
-               .agg(F.sum("stat_value").alias("key_total"), F.count(F.lit(1)).alias("key_rows")))
+                        key_counts: Iterable[tuple[str, str]]) -> DataFrame:
+    """One row per uuid with chosen per-section sums and key counts."""
+    sums, key_counts = list(sums), list(key_counts)
     section = F.col("section")
-    aggs = ([_total(F.when(section == s, F.col("key_total"))).alias(c) for c, s in sums]
-            + [F.count_if(section == s).alias(c) for c, s in key_counts]
-            + [F.sum(F.when(section == s, F.col("key_rows"))).cast("bigint").alias(c) for c, s in row_counts])
-    return per_key.groupBy("uuid").agg(*aggs)
+    aggs = ([_total(F.when(section == s, F.col("stat_value"))).alias(c) for c, s in sums]
+            + [F.count_if(section == s).alias(c) for c, s in key_counts])
+    return counters.where(section.isin(sorted({s for _, s in sums + key_counts}))).groupBy("uuid").agg(*aggs)
 
 
 def player_stats_count(players: DataFrame, counters: DataFrame) -> DataFrame:
@@ -222,7 +207,7 @@ def _section_player_totals(players: DataFrame, counters: DataFrame, section: str
                            total_col: str, unique_col: str) -> DataFrame:
     per_player = (counters.where(F.col("section") == section)
                   .groupBy("uuid")
-                  .agg(_total("stat_value").alias(total_col), F.count_distinct("stat_key").alias(unique_col)))
+                  .agg(_total("stat_value").alias(total_col), F.count(F.lit(1)).alias(unique_col)))
     return (players.join(per_player, "uuid", "left")
             .select("uuid", "name",
                     F.coalesce(F.col(total_col), F.lit(0).cast("decimal(30,0)")).alias(total_col),
@@ -247,7 +232,7 @@ def player_comprehensive(players: DataFrame, counters: DataFrame, join_fanout: b
     five sections, the player's row count there (at least 1).
     """
     row_counts = [(f"_rows_{s}", s) for _, s in PROFILE_TOTALS] if join_fanout else []
-    wide = _wide_section_stats(counters, PROFILE_TOTALS, PROFILE_KEY_COUNTS, row_counts)
+    wide = _wide_section_stats(counters, PROFILE_TOTALS, [*PROFILE_KEY_COUNTS, *row_counts])
     joined = players.join(wide, "uuid", "left")
     zero = F.lit(0).cast("decimal(30,0)")
     true_totals = {c: F.coalesce(F.col(c), zero) for c, _ in PROFILE_TOTALS}
@@ -271,7 +256,7 @@ def player_profile(players: DataFrame, counters: DataFrame, names: Iterable[str]
                    join_fanout: bool = False) -> DataFrame:
     """Profile rows of the players whose name matches one of ``names`` ignoring case."""
     chosen = players.where(name_matches(F.col("name"), names))
-    return player_comprehensive(chosen, counters, join_fanout)
+    return player_comprehensive(chosen, counters.join(chosen.select("uuid"), "uuid", "left_semi"), join_fanout)
 
 
 def kill_death_ratio(players: DataFrame, counters: DataFrame) -> DataFrame:
@@ -306,7 +291,7 @@ def _section_leaderboard(players: DataFrame, counters: DataFrame, section: str,
                          unique_col: str, n: int | None) -> DataFrame:
     per_player = (counters.where(F.col("section") == section)
                   .groupBy("uuid")
-                  .agg(_total("stat_value").alias(total_col), F.count_distinct("stat_key").alias(unique_col)))
+                  .agg(_total("stat_value").alias(total_col), F.count(F.lit(1)).alias(unique_col)))
     board = (per_player.join(players.select("uuid", "name", "last_seen"), "uuid")
              .orderBy(F.desc_nulls_last(total_col), "uuid"))
     if n is not None:
@@ -342,7 +327,7 @@ def section_leaderboards(players: DataFrame, counters: DataFrame, n: int = 100)
     its players in one task.
     """
     per_player = (counters.groupBy("section", "uuid")
-                  .agg(_total("stat_value").alias("total"), F.count_distinct("stat_key").alias("unique_keys")))
+                  .agg(_total("stat_value").alias("total"), F.count(F.lit(1)).alias("unique_keys")))
     named = per_player.join(players.select("uuid", "name"), "uuid")
     order = Window.partitionBy("section").orderBy(F.desc_nulls_last("total"), "uuid")
     return (named.withColumn("board_rank", F.row_number().over(order))
@@ -419,7 +404,7 @@ def playtime_hours(players: DataFrame, counters: DataFrame) -> DataFrame:
 def key_popularity(counters: DataFrame) -> DataFrame:
     """Per (section, stat_key): players having it, total, mean of the values and record."""
     return (counters.groupBy("section", "stat_key")
-            .agg(F.count_distinct("uuid").alias("players"),
+            .agg(F.count(F.lit(1)).alias("players"),
                  _total("stat_value").alias("total"),
                  F.count("stat_value").alias("_values"),
                  F.max("stat_value").alias("highest"))
@@ -468,20 +453,27 @@ def deadliest_causes(counters: DataFrame) -> DataFrame:
     """Causes of death ranked by total deaths (the killed_by section)."""
     per_cause = (counters.where(F.col("section") == "killed_by")
                  .groupBy("stat_key")
-                 .agg(F.count_distinct("uuid").alias("victims"), _total("stat_value").alias("total_deaths")))
+                 .agg(F.count(F.lit(1)).alias("victims"), _total("stat_value").alias("total_deaths")))
     return with_global_rank(per_cause, "board_rank", ["total_deaths", "stat_key"],
                             [F.desc_nulls_last("total_deaths"), F.asc("stat_key")])
 
 
 def section_overview(counters: DataFrame) -> DataFrame:
-    """One summary row per section: players, keys, rows, total, NULL values, last update."""
-    return (counters.groupBy("section")
-            .agg(F.count_distinct("uuid").alias("players"),
-                 F.count_distinct("stat_key").alias("key_count"),
-                 F.count(F.lit(1)).alias("row_count"),
-                 _total("stat_value").alias("total"),
-                 F.count_if(F.col("stat_value").isNull()).alias("null_values"),
-                 F.max("updated_at").alias("last_updated")))
+    """One summary row per section: players, keys, rows, total, NULL values, last update.
+
+    Players and keys are counted in two narrow aggregates rather than by two
+    distinct counts, which would expand every row.
+    """
+    keys = (counters.groupBy("section", "stat_key").agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("section").agg(F.count(F.lit(1)).alias("key_count")))
+    per_player = (counters.groupBy("section", "uuid")
+                  .agg(F.count(F.lit(1)).alias("rows"), _total("stat_value").alias("total"),
+                       F.count_if(F.col("stat_value").isNull()).alias("nulls"), F.max("updated_at").alias("updated")))
+    return (per_player.groupBy("section")
+            .agg(F.count(F.lit(1)).alias("players"), F.sum("rows").alias("row_count"), _total("total").alias("total"),
+                 F.sum("nulls").alias("null_values"), F.max("updated").alias("last_updated"))
+            .join(keys, "section")
+            .select("section", "players", "key_count", "row_count", "total", "null_values", "last_updated"))
 
 
 def approx_key_reach(counters: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 -- Registry rows per activity bucket, all four buckets listed.
-WITH t AS (SELECT (SELECT min(snapshot_ts) FROM stat_files) AS as_of),
+WITH t AS (SELECT TIMESTAMP '2026-09-01 00:00:00' AS as_of),
 b(activity_status) AS (VALUES ('Active'), ('Recent'), ('Inactive'), ('Dormant')),
 s AS (SELECT CASE WHEN p.last_seen >= t.as_of - INTERVAL 7 DAY THEN 'Active'
                   WHEN p.last_seen >= t.as_of - INTERVAL 30 DAY THEN 'Recent'

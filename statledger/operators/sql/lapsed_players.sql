@@ -1,5 +1,5 @@
 -- Players not seen for more than 60 whole days.
-WITH t AS (SELECT (SELECT min(snapshot_ts) FROM stat_files) AS as_of), s AS (
+WITH t AS (SELECT TIMESTAMP '2026-09-01 00:00:00' AS as_of), s AS (
   SELECT p.uuid, p.name, p.first_seen, p.last_seen,
          date_sub('day', p.first_seen, p.last_seen) AS days_active,
          date_sub('day', p.last_seen, t.as_of) AS days_since_active,

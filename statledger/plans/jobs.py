@@ -2,9 +2,9 @@
 
 ``data_dir`` holds one Parquet table per name (``stat_files``, ``name_caches``,
 ``player_registry``, ``stored_documents``, ``stored_counters``).  Reports over the
-stored state are evaluated ``as_of`` a point in time; by default that is the run
-time of the earliest landing in ``stat_files``, the moment the stored state was
-current, so results are reproducible instead of depending on the clock.
+stored state also take a published ``State`` in its place, as ``read_state`` of
+``statledger.plans.store`` returns it.  Activity reports are evaluated ``as_of`` a
+point in time, by default now.
 
 Jobs that write (syncs, compaction, cascades) take a ``store_root``; by default
 they use a new folder under the session's shared folder.
@@ -13,7 +13,7 @@ they use a new folder under the session's shared folder.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +29,20 @@ from statledger.sources.landings import scan_stat_files as _scan_stat_files
 from statledger.sources.tables import read_table
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _read(spark: SparkSession, data_dir: str | store_mod.State, name: str) -> DataFrame:
     prepare(spark)
+    if isinstance(data_dir, store_mod.State):
+        return dict(zip(store_mod.STATE_TABLES, data_dir.tables()))[name]
     return read_table(spark, data_dir, name)
 
 
-def report_time(spark: SparkSession, data_dir: str, as_of: datetime | str | None = None) -> Column:
-    """``as_of`` as a column; by default the run time of the earliest landing."""
-    if as_of is not None:
-        return ts_literal(as_of)
-    return activity.first_landing(_read(spark, data_dir, "stat_files"))
+def report_time(as_of: datetime | None = None) -> Column:
+    """``as_of`` as a column; by default the time of the call, in UTC like all stored times."""
+    return ts_literal(as_of or _now())
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
 def _state(spark, data_dir):
@@ -55,33 +59,33 @@ def _first_landing_value(spark: SparkSession, data_dir: str) -> datetime:
 
 
 def player_summary(spark, data_dir, as_of=None):
-    return reports.player_summary(_read(spark, data_dir, "player_registry"), report_time(spark, data_dir, as_of))
+    return reports.player_summary(_read(spark, data_dir, "player_registry"), report_time(as_of))
 
 
 def active_players(spark, data_dir, as_of=None):
-    return reports.active_players(_read(spark, data_dir, "player_registry"), report_time(spark, data_dir, as_of))
+    return reports.active_players(_read(spark, data_dir, "player_registry"), report_time(as_of))
 
 
 def lapsed_players(spark, data_dir, as_of=None):
-    return reports.lapsed_players(_read(spark, data_dir, "player_registry"), report_time(spark, data_dir, as_of))
+    return reports.lapsed_players(_read(spark, data_dir, "player_registry"), report_time(as_of))
 
 
 def activity_status_counts(spark, data_dir, as_of=None):
     return reports.activity_status_counts(_read(spark, data_dir, "player_registry"),
-                                          report_time(spark, data_dir, as_of))
+                                          report_time(as_of))
 
 
 def most_active(spark, data_dir, as_of=None):
-    return reports.most_active(_read(spark, data_dir, "player_registry"), report_time(spark, data_dir, as_of))
+    return reports.most_active(_read(spark, data_dir, "player_registry"), report_time(as_of))
 
 
 def new_players(spark, data_dir, as_of=None):
-    return reports.new_players(_read(spark, data_dir, "player_registry"), report_time(spark, data_dir, as_of))
+    return reports.new_players(_read(spark, data_dir, "player_registry"), report_time(as_of))
 
 
 def active_new_players(spark, data_dir, as_of=None):
     return reports.active_new_players(_read(spark, data_dir, "player_registry"),
-                                      report_time(spark, data_dir, as_of))
+                                      report_time(as_of))
 
 
 def joins_per_day(spark, data_dir):
@@ -135,7 +139,7 @@ def diamond_miners(spark, data_dir):
 def all_diamond_miners(spark, data_dir, as_of=None):
     """The diamond miners read by SQL through the registered report view."""
     players, counters = _pc(spark, data_dir)
-    views.register_report_views(spark, players, counters, report_time(spark, data_dir, as_of))
+    views.register_report_views(spark, players, counters, report_time(as_of))
     return spark.sql("SELECT * FROM v_diamond_miners")
 
 
@@ -238,7 +242,7 @@ def approx_playtime_quantiles(spark, data_dir):
 def register_report_views(spark, data_dir, as_of=None):
     """Register the fourteen report views and one counter view per section; list row counts."""
     players, counters = _pc(spark, data_dir)
-    return views.register_report_views(spark, players, counters, report_time(spark, data_dir, as_of))
+    return views.register_report_views(spark, players, counters, report_time(as_of))
 
 
 # --------------------------------------------------------------------------
@@ -265,8 +269,12 @@ def landing_counters(spark, data_dir):
     return landing.landing_counters(_files(spark, data_dir))
 
 
-def reject_documents(spark, data_dir):
-    return landing.reject_documents(_files(spark, data_dir))
+def reject_documents(spark, data_dir, out_path: str | None = None):
+    """Write rejected copies with their reason to a quarantine table and return it."""
+    path = out_path or scratch_path(spark, "quarantine")
+    rejected = landing.reject_documents(_files(spark, data_dir))
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def raw_documents(spark, data_dir):
@@ -357,12 +365,13 @@ def upsert_players(spark, data_dir, landing_ts=None):
 
 def upsert_raw(spark, data_dir, landing_ts=None):
     ts, files = _landing(spark, data_dir, landing_ts)
-    batch = landing.accepted_copies(files).select("uuid", F.to_json("doc").alias("stats_json"))
+    batch = landing.parsed_copies(files, landing.stored_text()).where(F.col("reason").isNull())
     return merge.upsert_raw(_read(spark, data_dir, "stored_documents"), batch, ts)
 
 
 def _new_counters(files):
-    return landing.counters_of(landing.accepted_copies(files)).drop("snapshot_ts")
+    copies = landing.parsed_copies(files, "entries")
+    return landing.counters_of(copies.where(F.col("reason").isNull())).drop("snapshot_ts")
 
 
 def replace_sections(spark, data_dir, landing_ts=None):
@@ -419,11 +428,11 @@ def _live_state(spark, data_dir, store_root: str | None):
 def cascade_delete(spark, data_dir, as_of=None, store_root: str | None = None):
     """Delete Dormant players with their documents and counters; rows kept and deleted per table."""
     players, documents, counters = _live_state(spark, data_dir, store_root)
-    summary = reports.player_summary(players, report_time(spark, data_dir, as_of))
+    summary = reports.player_summary(players, report_time(as_of))
     doomed = summary.where(F.col("activity_status") == "Dormant").select("uuid")
     kept = merge.cascade_delete(players, documents, counters, doomed)
     root = store_root or scratch_path(spark, "store")
-    run_ts = as_of or _first_landing_value(spark, data_dir)
+    run_ts = as_of or _now()
     published = store_mod.publish(spark, root, store_mod.State(*kept), run_ts, sync_mod.settled(spark, root))
     return _kept_report(spark, (players, documents, counters),
                         (published.players, published.documents, published.counters))
@@ -451,7 +460,7 @@ def cascade_rekey(spark, data_dir, mapping: DataFrame, as_of=None, store_root: s
         raise ValueError(f"new ids collide with existing players: {[r.asDict() for r in clashes]}")
     rekeyed = merge.cascade_rekey(players, documents, counters, mapping)
     root = store_root or scratch_path(spark, "store")
-    run_ts = as_of or _first_landing_value(spark, data_dir)
+    run_ts = as_of or _now()
     store_mod.publish(spark, root, store_mod.State(*rekeyed), run_ts, sync_mod.settled(spark, root))
     return merge.rekey_report(documents, counters, mapping)
 

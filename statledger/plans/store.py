@@ -148,11 +148,11 @@ def publish(spark: SparkSession, root: str, state: State, run_ts: datetime,
     return commit(spark, write_version(spark, root, state, run_ts, extra))
 
 
-def register_section_views(spark: SparkSession, counters: DataFrame, prefix: str = "stored_counters_") -> list[str]:
-    """One temp view per section over the long counter table (partition-pruned reads)."""
-    names = []
+def register_section_views(counters: DataFrame, names: dict[str, str] | None = None) -> None:
+    """One temp view per section over the long counter table (partition-pruned reads).
+
+    ``names`` gives the view name of a section; the default is ``stored_counters_<section>``.
+    """
     for section in SECTIONS:
-        name = f"{prefix}{section}"
+        name = (names or {}).get(section, f"stored_counters_{section}")
         counters.where(F.col("section") == section).createOrReplaceTempView(name)
-        names.append(name)
-    return names

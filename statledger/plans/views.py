@@ -27,18 +27,22 @@ REPORT_VIEWS = (
 )
 
 
-def register_report_views(spark: SparkSession, players: DataFrame, counters: DataFrame,
-                          as_of: Column) -> DataFrame:
-    """Register the fourteen report views and the nine per-section counter views.
-
-    Returns one row per report view with the number of rows it returns.
-    """
+def create_views(spark: SparkSession, players: DataFrame, counters: DataFrame, as_of: Column,
+                 section_views: dict[str, str] | None = None) -> None:
+    """Register the fourteen report views and the nine per-section counter views."""
     players.createOrReplaceTempView("players")
     counters.createOrReplaceTempView("counters")
-    register_section_views(spark, counters)
-    counts = []
+    register_section_views(counters, section_views)
     for name, build in REPORT_VIEWS:
         build(players, counters, as_of).createOrReplaceTempView(name)
+
+
+def register_report_views(spark: SparkSession, players: DataFrame, counters: DataFrame, as_of: Column,
+                          section_views: dict[str, str] | None = None) -> DataFrame:
+    """Create all views; one row per report view with the number of rows it returns."""
+    create_views(spark, players, counters, as_of, section_views)
+    counts = []
+    for name, _ in REPORT_VIEWS:
         n = spark.table(name).select(F.count(F.lit(1))).scalar()
         counts.append(spark.range(1).select(F.lit(name).alias("view_name"), n.alias("row_count")))
     out = counts[0]

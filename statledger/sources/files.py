@@ -20,8 +20,8 @@ from statledger.functions.arith import ts_literal
 from statledger.model import NAME_CACHES_SCHEMA, STAT_FILES_SCHEMA
 
 
-def _file_id(name: F.Column) -> F.Column:
-    return F.xxhash64(name)
+def _file_id(path: F.Column, run_ts: datetime) -> F.Column:
+    return F.xxhash64(path, ts_literal(run_ts))
 
 
 def read_stat_folder(spark: SparkSession, world_dir: str, run_ts: datetime) -> DataFrame:
@@ -29,14 +29,14 @@ def read_stat_folder(spark: SparkSession, world_dir: str, run_ts: datetime) -> D
 
     ``path`` is ``stats/<file name>`` (the file name is URL-decoded from the file
     metadata), ``landed_at`` the file's modification time and ``file_id`` a hash
-    of the full path.  A missing stats folder is an error; an empty one gives no rows.
+    of the full path and the run time.  A missing stats folder is an error; an empty one gives no rows.
     """
     files = (spark.read.option("pathGlobFilter", "*.json")
              .text(f"{world_dir.rstrip('/')}/stats", wholetext=True)
              .select("value", "_metadata.file_name", "_metadata.file_path", "_metadata.file_modification_time"))
     name = F.url_decode(F.regexp_replace("file_name", r"\+", "%2B"))
     return files.select(
-        _file_id(F.col("file_path")).alias("file_id"),
+        _file_id(F.col("file_path"), run_ts).alias("file_id"),
         ts_literal(run_ts).alias("snapshot_ts"),
         F.col("file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.concat(F.lit("stats/"), name).alias("path"),
@@ -52,7 +52,7 @@ def read_name_cache_file(spark: SparkSession, cache_path: str, run_ts: datetime)
     except AnalysisException:
         return spark.createDataFrame([], NAME_CACHES_SCHEMA)
     return raw.select(
-        _file_id(F.col("file_path")).alias("cache_id"),
+        _file_id(F.col("file_path"), run_ts).alias("cache_id"),
         ts_literal(run_ts).alias("snapshot_ts"),
         F.col("file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.lit("usercache.json").alias("path"),

@@ -10,6 +10,9 @@ from datetime import datetime
 import pytest
 
 from statledger.operators import landing
+from statledger.plans import jobs
+from statledger.plans.store import read_state
+from statledger.plans.sync import sync_world
 from statledger.sources.files import read_name_cache_file, read_stat_folder
 
 RUN = datetime(2024, 1, 1)
@@ -47,3 +50,14 @@ def test_name_cache_file(spark, world):
 def test_missing_stats_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         read_stat_folder(spark, str(tmp_path / "absent"), RUN).collect()
+
+
+def test_synced_world_answers_sql(spark, world, tmp_path):
+    root = str(tmp_path / "store")
+    report = sync_world(spark, str(world / "world"), str(world / "usercache.json"), root, RUN, {"mined": "blocks"})
+    assert (report.first().processed, report.first().rejected) == (2, 1)
+    assert [tuple(r)[:2] for r in spark.sql("SELECT * FROM v_top_miners").collect()] == [("Ann", 10)]
+    assert [r.stat_key for r in spark.sql("SELECT * FROM blocks").collect()] == ["minecraft:stone"]
+    assert [r.name for r in jobs.top_miners(spark, read_state(spark, root)).collect()] == ["Ann"]
+    views = {r.view_name: r.row_count for r in jobs.register_report_views(spark, read_state(spark, root), RUN).collect()}
+    assert len(views) == 14 and views["v_top_warriors"] == 1 and views["v_player_summary"] == 2
