@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statledger.llm.pieces import cut, slices
+from statledger.llm.pieces import cut, in_small_batches, slices
 from statledger.llm.tables import free_name
 
 #: Characters of an n-gram, and the most documents of a language that a model learns from.
@@ -175,7 +175,7 @@ def identify(docs: DataFrame, models: LanguageModels | None, text: str = "text",
     name = source.columns[-1]
     for column, kind in RESULT:
         schema = schema.add(column, kind)
-    return source.mapInArrow(work, schema)
+    return in_small_batches(source).mapInArrow(work, schema)
 
 
 def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> DataFrame:
@@ -187,4 +187,4 @@ def drop_unidentified(docs: DataFrame, text: str = "text", lang: str = "lang", k
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         return pa.concat_arrays([judged(models, part)[-1] for _, part in slices(iter([batch]), "text", 4 << 20)] or [pa.array([], pa.bool_())])
 
-    return docs.where(~rejected(docs[text]))
+    return in_small_batches(docs).where(~rejected(docs[text]))

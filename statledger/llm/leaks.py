@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from statledger.llm.pieces import cut, slices
+from statledger.llm.pieces import cut, in_small_batches, slices
 from statledger.llm.tables import keep
 
 #: A passage is PASSAGE blocks of BLOCK words and starts at every block.
@@ -74,7 +74,7 @@ def encoded(docs: DataFrame, items: Items) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["key"], batch["text_mark"], pa.array(found, pa.binary())], ["key", "text_mark", "words"])
 
     kept = docs.select("key", "text_mark").schema
-    return docs.where("text IS NOT NULL").select("key", "text_mark", "text").mapInArrow(encode, kept.add("words", "binary"))
+    return in_small_batches(docs).where("text IS NOT NULL").select("key", "text_mark", "text").mapInArrow(encode, kept.add("words", "binary"))
 
 
 def blocks_of(words: np.ndarray) -> np.ndarray:

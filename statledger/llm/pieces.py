@@ -7,13 +7,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text that are cut at once; a longer text is handled alone.
 SLICE_BYTES = 1 << 20
+#: Bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 4 << 20
 #: Most distinct pieces that a task remembers.
 MEMO = 400_000
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands rows to Python in batches of about BATCH_BYTES.
+
+    Limited by rows alone, a batch of long texts could fill the memory of a worker.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """The batches in runs of at most ``most`` bytes of text, with the text column (NULL as empty)."""
     for batch in batches:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statledger.llm.components import Forest, components
+from statledger.llm.pieces import in_small_batches
 from statledger.llm.tables import free_name, keep
 
 #: Most fingerprints of one tile; a task compares two tiles at a time.
@@ -47,7 +48,7 @@ def fingerprints(docs: DataFrame, words: int, text: str = "text") -> DataFrame:
         marks = np.array([fingerprint(t, words) for t in texts], dtype=np.uint64)
         return pd.Series(marks.view(np.int64))
 
-    return docs.withColumn("fingerprint", of_texts(F.col(text)))
+    return in_small_batches(docs).withColumn("fingerprint", of_texts(F.col(text)))
 
 
 def compare_tiles(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from statledger.llm.pieces import cut, slices
+from statledger.llm.pieces import cut, in_small_batches, slices
 from statledger.llm.tables import keep
 
 #: Most labelled documents that the lexicon and the trees learn from, and most lexicon entries.
@@ -90,7 +90,7 @@ def features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
             rows = text_features(texts, lexicon)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(list(rows))], [*others, "features"])
 
-    return docs.select(*others, "text").mapInArrow(work, docs.select(*others).schema.add("features", ArrayType(DoubleType())))
+    return in_small_batches(docs).select(*others, "text").mapInArrow(work, docs.select(*others).schema.add("features", ArrayType(DoubleType())))
 
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
@@ -110,7 +110,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
                 toxic += [label] * len(found)
             yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array(toxic, pa.int32())], ["entry", "toxic"])
 
-    counted = (labelled.select("text", "toxic").where("text IS NOT NULL").mapInArrow(of_texts, "entry string, toxic int")
+    counted = (in_small_batches(labelled).select("text", "toxic").where("text IS NOT NULL").mapInArrow(of_texts, "entry string, toxic int")
                .groupBy("entry").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
     share = F.col("bad") / F.col("n")
     low = share - 1.5 * F.sqrt((share * (1 - share) + 1 / F.col("n")) / F.col("n"))
