@@ -92,15 +92,17 @@ def weekly_retention(stat_files: DataFrame, players: DataFrame, epoch: Column |
                     F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained")))
 
 
-def counter_deltas(stat_files: DataFrame) -> DataFrame:
+def counter_deltas(stat_files: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
     """Counter growth between a player's consecutive accepted stat files.
 
     For every accepted file after a player's first and each of its counters: the
     previous accepted landing, the value there (NULL if absent) and the delta.
     The window runs over the narrow (uuid, snapshot_ts) pairs only; counter rows
     meet their predecessors through an equi-join on the full counter key.
+    ``accepted`` (snapshot_ts, uuid, entries) may be passed when the copies were already judged.
     """
-    accepted = parsed_copies(stat_files, "entries").where(F.col("reason").isNull())
+    if accepted is None:
+        accepted = parsed_copies(stat_files, "entries").where(F.col("reason").isNull())
     prev = Window.partitionBy("uuid").orderBy("snapshot_ts")
     chain = (accepted.select("uuid", "snapshot_ts")
              .withColumn("prev_snapshot_ts", F.lag("snapshot_ts").over(prev))
@@ -115,6 +117,24 @@ def counter_deltas(stat_files: DataFrame) -> DataFrame:
         (F.col("stat_value").cast("decimal(21,0)") - F.col("prev_value")).cast("decimal(21,0)").alias("delta"))
 
 
+def monthly_leaderboards(deltas: DataFrame, players: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` players whose counters grew most per calendar month, for mining, killing and crafting.
+
+    ``deltas`` comes from ``counter_deltas``: growth belongs to the month of the later file, a key
+    that the earlier file lacked grew from 0, and values that fell count 0.  Players without
+    growth are left out and ties go to the smaller id.  ``players`` gives the names.
+    """
+    growth = F.greatest(F.coalesce("delta", F.col("stat_value").cast("decimal(21,0)")), F.lit(0).cast("decimal(21,0)"))
+    gained = (deltas.where(F.col("section").isin("mined", "killed", "crafted"))
+              .groupBy(F.trunc("snapshot_ts", "month").alias("month"), "section", "uuid")
+              .agg(F.sum(growth).cast("decimal(30,0)").alias("gained"))
+              .where("gained > 0"))
+    board = Window.partitionBy("month", "section").orderBy(F.desc("gained"), "uuid")
+    best = gained.withColumn("board_rank", F.row_number().over(board)).where(F.col("board_rank") <= n)
+    return (best.join(players.select("uuid", "name"), "uuid", "left")
+            .select("month", "section", "board_rank", "uuid", "name", "gained"))
+
+
 def playtime_history(stat_files: DataFrame) -> DataFrame:
     """Hours played per player over time, one point per accepted file with a play-time counter."""
     rows = counters_of(accepted_copies(stat_files)).where(

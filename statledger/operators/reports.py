@@ -252,6 +252,14 @@ def player_comprehensive(players: DataFrame, counters: DataFrame, join_fanout: b
     return joined.select("uuid", "name", "first_seen", "last_seen", *totals, *counts)
 
 
+def player_overview(players: DataFrame, counters: DataFrame, as_of: Column) -> DataFrame:
+    """One row per player: activity, blocks mined, mobs killed, items crafted and hours played."""
+    activity = player_summary(players, as_of).select("uuid", "days_active", "activity_status")
+    return (player_comprehensive(players, counters).join(activity, "uuid").join(_hours_played(counters), "uuid", "left")
+            .select("uuid", "name", "first_seen", "last_seen", "days_active", "activity_status",
+                    "total_blocks_mined", "total_mobs_killed", "total_items_crafted", "hours_played"))
+
+
 def player_profile(players: DataFrame, counters: DataFrame, names: Iterable[str],
                    join_fanout: bool = False) -> DataFrame:
     """Profile rows of the players whose name matches one of ``names`` ignoring case."""
@@ -387,12 +395,15 @@ def player_section_detail(players: DataFrame, counters: DataFrame, name: str, se
             .select("name", "stat_key", "stat_value"))
 
 
-def playtime_hours(players: DataFrame, counters: DataFrame) -> DataFrame:
-    """Hours played per player from the play-time counter, longest first."""
+def _hours_played(counters: DataFrame) -> DataFrame:
     rows = counters.where((F.col("section") == "custom") & (F.col("stat_key") == PLAY_TIME_KEY))
     hours = round_half_up_ratio(F.col("stat_value"), F.lit(TICKS_PER_HOUR), 4, 20)
-    return (rows.join(players.select("uuid", "name"), "uuid")
-            .select("uuid", "name", hours.alias("hours_played"))
+    return rows.select("uuid", hours.alias("hours_played"))
+
+
+def playtime_hours(players: DataFrame, counters: DataFrame) -> DataFrame:
+    """Hours played per player from the play-time counter, longest first."""
+    return (_hours_played(counters).join(players.select("uuid", "name"), "uuid")
             .orderBy(F.desc_nulls_last("hours_played"), "uuid")
             .select("name", "hours_played"))
 

@@ -324,6 +324,15 @@ def counter_deltas(spark, data_dir):
     return activity.counter_deltas(_files(spark, data_dir))
 
 
+def monthly_leaderboards(spark, data_dir, n=100):
+    """Per month, the players who mined, killed and crafted most, with their latest names."""
+    files = _files(spark, data_dir)
+    accepted = landing.parsed_copies(files, "entries").where(F.col("reason").isNull())
+    players = sync_mod.apply_sightings(_read(spark, data_dir, "player_registry"), accepted,
+                                       _read(spark, data_dir, "name_caches"))
+    return activity.monthly_leaderboards(activity.counter_deltas(files, accepted), players, n)
+
+
 def playtime_history(spark, data_dir):
     return activity.playtime_history(_files(spark, data_dir))
 
@@ -419,6 +428,22 @@ def sync_all_landings(spark, data_dir, store_root: str | None = None):
     return state.counters
 
 
+def sync_and_report(spark, data_dir, store_root: str | None = None, section_views: dict[str, str] | None = None):
+    """Sync everything that has landed, register the views over the new state and return its player overview.
+
+    The report is read from the written store alone, as of the latest landing.  ``section_views``
+    names the counter view of a section, where the default does not suit.
+    """
+    root = store_root or scratch_path(spark, "store")
+    files = _files(spark, data_dir)
+    state = sync_mod.sync_landings(spark, files, _read(spark, data_dir, "name_caches"), root,
+                                   base=_stored_base(spark, data_dir))
+    latest = files.agg(F.max("snapshot_ts")).first()[0]
+    as_of = report_time(latest)
+    views.create_views(spark, state.players, state.counters, as_of, section_views)
+    return reports.player_overview(state.players, state.counters, as_of)
+
+
 def _live_state(spark, data_dir, store_root: str | None):
     """The newest committed state of a store, or the data folder's tables before the first commit."""
     live = store_mod.read_state(spark, store_root) if store_root else None

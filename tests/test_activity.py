@@ -123,3 +123,10 @@ def test_reports_shuffle_counters_once(spark):
     for report in (reports.key_popularity(counters), reports.player_section_totals(counters)):
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_monthly_leaderboards(tables):
+    files, _, players = tables
+    board = activity.monthly_leaderboards(activity.counter_deltas(files), players)
+    # a: stone grew by 5, dirt from nothing to 2; n's only change is a fall.
+    assert _set(board) == {(date(2026, 9, 1), "mined", 1, "a", "Ann", Decimal(7))}

@@ -13,7 +13,7 @@ import pytest
 
 from statledger.model import NAME_CACHES_SCHEMA, STAT_FILES_SCHEMA
 from statledger.operators import merge, reports
-from statledger.plans import store, sync
+from statledger.plans import jobs, store, sync
 from statledger.functions.arith import ts_literal
 from statledger.streaming import reports as streamed
 from statledger.streaming.landings import LandingStreams, ingest, judged_rows
@@ -236,3 +236,22 @@ def test_a_store_keeps_deletions_when_it_syncs_again(spark, tmp_path):
     assert {k: v for k, v in _players(later).items() if k != "a"} == others
     old = [r for r in later.counters.where("uuid = 'a'").collect() if r.updated_at == T1]
     assert not old
+
+
+def test_report_reads_the_store_just_written(spark, data_root, tmp_path):
+    data_dir, root = str(data_root / "sf0.001"), str(tmp_path / "store")
+    first = jobs.sync_and_report(spark, data_dir, root, {"mined": "blocks"}).collect()
+    state = store.read_state(spark, root)
+    assert len(first) == state.players.count() > 0
+    mined = {r["uuid"]: r["n"] for r in spark.sql("SELECT uuid, sum(stat_value) AS n FROM blocks GROUP BY uuid").collect()}
+    assert {r["uuid"]: r["total_blocks_mined"] for r in first} == {r["uuid"]: mined.get(r["uuid"]) or 0 for r in first}
+    assert spark.table("v_player_summary").count() == len(first)
+    assert set(jobs.sync_and_report(spark, data_dir, root).collect()) == set(first)
+
+
+def test_monthly_boards_name_players_as_the_synced_registry_does(spark, data_root, tmp_path):
+    data_dir, root = str(data_root / "sf0.001"), str(tmp_path / "store")
+    jobs.sync_all_landings(spark, data_dir, root)
+    names = {r["uuid"]: r["name"] for r in store.read_state(spark, root).players.collect()}
+    board = jobs.monthly_leaderboards(spark, data_dir).collect()
+    assert board and all(r["name"] == names[r["uuid"]] for r in board)
