@@ -17,9 +17,8 @@ from statledger.llm.tables import keep
 
 #: A passage is PASSAGE blocks of BLOCK words and starts at every block.
 BLOCK, PASSAGE = 16, 3
-#: Latent dimensions, extra random directions, most documents that the axes are fitted on, and
-#: the tasks that share them.
-DIMS, EXTRA, SAMPLE, FIT_TASKS = 128, 16, 5_000, 12
+#: Latent dimensions, extra random directions, and passages that are multiplied at once.
+DIMS, EXTRA, AT_ONCE = 128, 16, 64
 #: Items that are looked for at once; more are done in further passes.
 ITEMS = 2000
 #: Cosine of a candidate; share of an item's words found in order for a copy, and for a
@@ -92,6 +91,25 @@ def passages(vectors: np.ndarray) -> np.ndarray:
     return sums[:max(1, len(vectors) - PASSAGE + 1)]
 
 
+def spotted(texts: pa.Array, kind: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The item words of some texts and the number of the passage that each is in, AT_ONCE passages at a time.
+
+    Passages don't overlap here, and the last one of a text may be shorter.
+    """
+    found = [np.frombuffer(raw.as_buffer(), kind) for raw in texts]
+    lengths = np.array([len(words) for words in found], np.int64)
+    spots = -(-lengths // (BLOCK * PASSAGE))
+    places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    places = places // (BLOCK * PASSAGE) + np.repeat(np.cumsum(spots) - spots, lengths)
+    words = np.concatenate([np.zeros(0, kind), *found])
+    some = np.flatnonzero(words)
+    words, places = words[some], places[some]
+    cuts = np.searchsorted(places, np.arange(0, spots.sum() + AT_ONCE, AT_ONCE))
+    for number, (first, end) in enumerate(zip(cuts, cuts[1:])):
+        if first < end:
+            yield words[first:end], places[first:end] - number * AT_ONCE
+
+
 def summed(table: DataFrame, work, rows: int, columns: int) -> np.ndarray:
     """Sum over all tasks of the ``rows`` x ``columns`` matrix that ``work`` makes of a task's word arrays.
 
@@ -102,8 +120,7 @@ def summed(table: DataFrame, work, rows: int, columns: int) -> np.ndarray:
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((rows, columns))
         for batch in batches:
-            for raw in batch["words"]:
-                work(total, raw.as_buffer())
+            work(total, batch["words"])
         for first in range(0, rows, strip):
             yield pa.RecordBatch.from_arrays([pa.array([first]), pa.array([total[first:first + strip].tobytes()])], ["first", "sums"])
 
@@ -122,46 +139,39 @@ def summed(table: DataFrame, work, rows: int, columns: int) -> np.ndarray:
     return out
 
 
-def latent_axes(table: DataFrame, items: Items, sample: int) -> np.ndarray:
+def latent_axes(table: DataFrame, items: Items) -> np.ndarray:
     """Each word's weighted place in the latent space, one row per word number.
 
-    Inverse passage frequencies count every document.  The axes are the leading right singular
-    vectors of the passages' TF-IDF matrix by a randomised range finder, fitted on about
-    ``sample`` documents picked by hash: one pass multiplies random directions by the
+    The axes are the leading right singular vectors of the TF-IDF matrix of all documents'
+    passages by a randomised range finder: one pass multiplies random directions by the
     matrix and its transpose, a second finds the singular vectors within their range.
     """
     size, kind = len(items.vocab) + 1, items.kind
 
-    def frequencies(total: np.ndarray, raw) -> None:
-        words = np.frombuffer(raw, kind)
-        places = np.unique(np.arange(len(words)) // (BLOCK * PASSAGE) * size + words)
-        total[:, 0] += np.bincount(places % size, minlength=size)
-        total[0, 0] += len(words) // (BLOCK * PASSAGE) + 1 - (0 in words)
+    def frequencies(total: np.ndarray, texts: pa.Array) -> None:
+        for raw in texts:
+            words = np.frombuffer(raw.as_buffer(), kind)
+            places = np.unique(np.arange(len(words)) // (BLOCK * PASSAGE) * size + words)
+            total[:, 0] += np.bincount(places % size, minlength=size)
+            total[0, 0] += len(words) // (BLOCK * PASSAGE) + 1 - (0 in words)
 
     counts = summed(table, frequencies, size, 1)[:, 0]
     idf = np.log((1 + counts[0]) / (1 + np.minimum(counts, counts[0])))
     idf[0] = 0
-    n = table.count()
-    part = table.where(F.pmod(F.xxhash64("text_mark"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / max(1, n)))).repartition(FIT_TASKS)
     width = min(DIMS + EXTRA, size)
 
     def product(directions: np.ndarray):
-        def multiply(total: np.ndarray, raw) -> None:
-            rows = blocks_of(np.frombuffer(raw, kind))
-            spots = rows[: len(rows) // PASSAGE * PASSAGE or len(rows)]
-            if len(spots) % PASSAGE:
-                spots = np.vstack([spots, np.zeros((-len(spots) % PASSAGE, BLOCK), np.int64)])
-            spots = spots.reshape(-1, BLOCK * PASSAGE)
-            seen = directions[spots].sum(axis=1)
-            order = np.argsort(spots, axis=None)
-            words = spots.ravel()[order]
-            firsts = np.flatnonzero(np.diff(words, prepend=-1))
-            total[words[firsts]] += np.add.reduceat(seen[order // spots.shape[1]], firsts, axis=0)
+        def multiply(total: np.ndarray, texts: pa.Array) -> None:
+            for words, spots in spotted(texts, kind):
+                distinct, which = np.unique(words, return_inverse=True)
+                cells = np.bincount(spots * len(distinct) + which, minlength=AT_ONCE * len(distinct))
+                counts = cells.reshape(AT_ONCE, -1).astype(float)
+                total[distinct] += counts.T @ (counts @ directions[distinct])
         return multiply
 
     start = np.random.default_rng(11).standard_normal((size, width)) * idf[:, None]
-    basis, _ = np.linalg.qr(summed(part, product(start), size, width) * idf[:, None])
-    inner = basis.T @ (summed(part, product(basis * idf[:, None]), size, width) * idf[:, None])
+    basis, _ = np.linalg.qr(summed(table, product(start), size, width) * idf[:, None])
+    inner = basis.T @ (summed(table, product(basis * idf[:, None]), size, width) * idf[:, None])
     strength, turn = np.linalg.eigh((inner + inner.T) / 2)
     leading = np.argsort(-strength)[:DIMS]
     leading = leading[strength[leading] > 1e-9 * max(strength.max(), 1e-300)]
@@ -170,9 +180,9 @@ def latent_axes(table: DataFrame, items: Items, sample: int) -> np.ndarray:
     return (axes * idf[:, None]).astype(np.float32)
 
 
-def find_items(docs: DataFrame, items: Items, sample: int) -> DataFrame:
+def find_items(docs: DataFrame, items: Items) -> DataFrame:
     table = keep(encoded(docs, items), "leak-words")
-    axes, kind = latent_axes(table, items, sample), items.kind
+    axes, kind = latent_axes(table, items), items.kind
     wanted = np.array([axes[c].sum(axis=0) for c in items.codes])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-12)
 
@@ -219,7 +229,7 @@ def find_items(docs: DataFrame, items: Items, sample: int) -> DataFrame:
     return table.mapInArrow(search, schema)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", sample: int = SAMPLE) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id") -> DataFrame:
     """Pairs of a document and a benchmark item that it contains, word for word or paraphrased.
 
     Returns the key, ``text_mark`` (hash of the text), the item, ``cosine``, ``in_order`` (share of the
@@ -237,7 +247,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str
     for part in range(parts):
         rows = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).distinct().orderBy("item", "text").collect()
         if rows:
-            more = find_items(source, Items([tuple(r) for r in rows]), sample)
+            more = find_items(source, Items([tuple(r) for r in rows]))
             found = more if found is None else found.unionAll(more)
     if found is None:
         found = source.where("false").selectExpr("key", "text_mark", "'' AS item", "0D AS cosine", "0D AS in_order", "0D AS answer")

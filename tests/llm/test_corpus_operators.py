@@ -154,6 +154,14 @@ def test_leaks_are_found_and_clean_documents_stay(spark):
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == set(range(2, len(texts)))
 
 
+def test_leaks_of_rare_words_are_found_in_a_large_corpus(spark):
+    items = [" ".join(f"rare{i}n{j}" for j in range(20)) for i in range(20)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    plain = spark.range(100, 20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("plain text number "), "id").alias("text"))
+    docs = plain.unionAll(spark.createDataFrame(list(enumerate(items)), plain.schema))
+    assert {(r.doc_id, r.item_id) for r in leaks(docs, benchmark).collect()} == {(i, i) for i in range(20)}
+
+
 def test_held_out_languages_and_toxicity(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.01" / "labels.parquet"))
