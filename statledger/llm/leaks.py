@@ -15,8 +15,11 @@ from pyspark.sql.types import DoubleType, StringType
 from statledger.llm.pieces import cut, in_small_batches, slices
 from statledger.llm.tables import keep
 
-#: A passage is PASSAGE blocks of BLOCK words and starts at every block.
+#: A passage is PASSAGE blocks and starts at every block.  Blocks have BLOCK words, and fewer for
+#: short items, which would be lost in the text around them.
 BLOCK, PASSAGE = 16, 3
+#: Words of a text that are searched at once, a multiple of BLOCK.
+STRETCH = 1 << 14
 #: Latent dimensions, extra random directions, and passages that are multiplied at once.
 DIMS, EXTRA, AT_ONCE = 128, 16, 64
 #: Items that are looked for at once; more are done in further passes.
@@ -76,11 +79,16 @@ def encoded(docs: DataFrame, items: Items) -> DataFrame:
     return in_small_batches(docs).where("text IS NOT NULL").select("key", "text_mark", "text").mapInArrow(encode, kept.add("words", "binary"))
 
 
-def blocks_of(words: np.ndarray) -> np.ndarray:
-    """The words in rows of BLOCK, the last one filled up with 0."""
-    padded = np.zeros(max(1, -(-len(words) // BLOCK)) * BLOCK, np.int64)
+def block_for(length: int) -> int:
+    """Words of a block, a power of 2, so that a passage is about as long as an item of ``length`` words."""
+    return min(BLOCK, 1 << ((length + 1) // 2).bit_length() - 1)
+
+
+def blocks_of(words: np.ndarray, block: int) -> np.ndarray:
+    """The words in rows of ``block``, the last one filled up with 0."""
+    padded = np.zeros(max(1, -(-len(words) // block)) * block, np.int64)
     padded[:len(words)] = words
-    return padded.reshape(-1, BLOCK)
+    return padded.reshape(-1, block)
 
 
 def passages(vectors: np.ndarray) -> np.ndarray:
@@ -186,9 +194,31 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
     wanted = np.array([axes[c].sum(axis=0) for c in items.codes])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-12)
 
-    def judge(words: np.ndarray, place: int, item: int) -> tuple[float, float]:
+    blocks = np.array([block_for(len(c)) for c in items.codes])
+    groups = [(int(block), np.flatnonzero(blocks == block)) for block in np.unique(blocks)]
+
+    def candidates(words: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """First and end word of passages, the item that each is like, and their cosine."""
+        finest = groups[0][0]
+        for start in range(0, len(words), STRETCH):
+            sums = axes[blocks_of(words[start:start + STRETCH + (PASSAGE - 1) * BLOCK], finest)].sum(axis=1)
+            for block, own in groups:
+                spots = passages(np.add.reduceat(sums, np.arange(0, len(sums), block // finest)) if block > finest else sums)
+                spots /= np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-12)
+                cosines = spots @ wanted[own].T
+                likely = cosines >= COSINE
+                if not likely.any():
+                    continue
+                # Of neighbouring candidates the best one is checked.
+                likely[1:] &= cosines[1:] >= cosines[:-1]
+                likely[:-1] &= cosines[:-1] > cosines[1:]
+                for place, item in zip(*np.nonzero(likely)):
+                    first = start + int(place) * block
+                    yield first, first + PASSAGE * block, int(own[item]), float(cosines[place, item])
+
+    def judge(words: np.ndarray, first: int, end: int, item: int) -> tuple[float, float]:
         length = len(items.codes[item])
-        near = words[max(0, place * BLOCK - length):(place + PASSAGE) * BLOCK + length].tolist()
+        near = words[max(0, first - length):end + length].tolist()
         masks, present = items.masks[item], set(near)
         # No more can be in order than occurs at all, which rules out most passages.
         if sum(masks[w].bit_count() for w in present & masks.keys()) < PARAPHRASE * length:
@@ -201,21 +231,12 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
             found = []
             for row, raw in enumerate(batch["words"]):
                 words = np.frombuffer(raw.as_buffer(), kind)
-                spots = passages(axes[blocks_of(words)].sum(axis=1))
-                spots /= np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-12)
-                cosines = spots @ wanted.T
-                likely = cosines >= COSINE
-                if not likely.any():
-                    continue
-                # Of neighbouring candidates the best one is checked.
-                likely[1:] &= cosines[1:] >= cosines[:-1]
-                likely[:-1] &= cosines[:-1] > cosines[1:]
                 best: dict[int, tuple] = {}
-                for place, item in zip(*np.nonzero(likely)):
-                    share, answer = judge(words, int(place), int(item))
+                for first, end, item, cosine in candidates(words):
+                    share, answer = judge(words, first, end, item)
                     if share >= COPY or share >= PARAPHRASE and answer >= ANSWER:
-                        best[item] = max(best.get(item, (0.0,)), (share, answer, float(cosines[place, item])))
-                found += [(row, int(item), *best[item]) for item in sorted(best)]
+                        best[item] = max(best.get(item, (0.0,)), (share, answer, cosine))
+                found += [(row, item, *best[item]) for item in sorted(best)]
             rows, which, shares, answers, near = zip(*found) if found else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch["key"].take(pa.array(rows, pa.int64())), batch["text_mark"].take(pa.array(rows, pa.int64())),

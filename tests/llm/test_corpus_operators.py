@@ -162,6 +162,16 @@ def test_leaks_of_rare_words_are_found_in_a_large_corpus(spark):
     assert {(r.doc_id, r.item_id) for r in leaks(docs, benchmark).collect()} == {(i, i) for i in range(20)}
 
 
+@pytest.mark.parametrize("length", [5, 8, 15])
+def test_short_items_are_found_in_long_texts(spark, length):
+    rng = np.random.default_rng(length)
+    line = lambda n: " ".join(rng.choice(WORDS, n, replace=False))
+    items = [line(length) for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{line(150 + i)} {item} {line(150)}") for i, item in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(i, i) for i in range(40)} <= {(r.doc_id, r.item_id) for r in leaks(docs, benchmark).collect()}
+
+
 def test_held_out_languages_and_toxicity(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
     labels = spark.read.parquet(str(data_root / "sf0.01" / "labels.parquet"))
