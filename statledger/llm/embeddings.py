@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -80,18 +81,8 @@ def compare(a: np.ndarray, b: np.ndarray, threshold: float) -> Iterator[tuple[np
                 yield i[real], j[real]
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """Per vector the key, ``n_links`` (others within the threshold), ``component_id`` and ``kept``.
-
-    Equal vectors are compared once and counted as often as they occur.  Unit vectors whose
-    cosine reaches the threshold lie within sqrt(2 - 2 * threshold) of each other, so in a grid of
-    that width over the leading components only neighbouring cells meet.  Vectors that are
-    NULL, zero, of another length than most or hold NULL or non-finite components link with
-    nothing.  Work still grows with the square of the vectors in neighbouring cells.
-    """
-    source = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("embedding"))
-    length = source.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
-    dims = length[0] if length else 1
+def linked_vectors(source: DataFrame, dims: int, threshold: float) -> DataFrame:
+    """The distinct vectors with ``dims`` components that link: ``same``, ``component`` and ``links``."""
     fine = source.where(usable(F.col("embedding"), dims))
     classes = keep(fine.groupBy("embedding").agg(F.min("key").alias("first"), F.count("*").alias("n"))
                    .withColumn("node", F.monotonically_increasing_id()), "vectors")
@@ -151,8 +142,22 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id
     known = (classes.join(linked, "node", "left").join(roots, F.col("node") == F.col("of"), "left")
              .where("n > 1 OR links > 0").withColumn("root", F.coalesce("root", "node")))
     smallest = known.groupBy("root").agg(F.min("first").alias("component"))
-    known = known.join(smallest, "root").select(F.col("embedding").alias("same"), "component",
-                                                (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    return known.join(smallest, "root").select(F.col("embedding").alias("same"), "component",
+                                               (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """Per vector the key, ``n_links`` (others within the threshold), ``component_id`` and ``kept``.
+
+    Equal vectors are compared once and counted as often as they occur.  Unit vectors whose
+    cosine reaches the threshold lie within sqrt(2 - 2 * threshold) of each other, so in a grid of
+    that width over the leading components only neighbouring cells meet.  Vectors of different
+    lengths don't link, and those that are NULL, zero or hold NULL or non-finite components link
+    with nothing.  Work still grows with the square of the vectors in neighbouring cells.
+    """
+    source = vectors.select(F.col(key).alias("key"), F.col(vector).cast("array<double>").alias("embedding"))
+    lengths = [r[0] for r in source.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy("n").collect()]
+    known = reduce(DataFrame.unionAll, [linked_vectors(source, dims, threshold) for dims in lengths or [1]])
     component = F.coalesce("component", "key")
     return source.join(known, source["embedding"] == known["same"], "left").select(
         F.col("key").alias(key), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
