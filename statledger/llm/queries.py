@@ -57,9 +57,9 @@ def pack_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's exact number of tokens, and how much of it fits into 1024."""
+    """Every document's exact number of tokens, and how much of it fits into 1024, from the counts at every prefix."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = token_counts(read_documents(spark, data_dir), tokenizer, budget=1024)
+    counts = token_counts(read_documents(spark, data_dir), tokenizer, budget=1024, with_prefixes=True)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "fit_bytes")
 
 

@@ -111,6 +111,15 @@ class PrefixCounter:
         return out
 
 
+def _joined(parts: list[bytes | list[int]], before: np.ndarray) -> np.ndarray:
+    """Counts after each byte of a text, from those of its pieces and the tokens before each piece."""
+    if all(type(p) is bytes for p in parts):
+        own = np.frombuffer(b"".join(parts), np.uint8)
+    else:
+        own = np.array([c for p in parts for c in p], np.int64)
+    return (own + np.repeat(before, [len(p) for p in parts])).astype("<i4")
+
+
 def _fitting(text: str, counts: bytes | list[int], budget: int) -> int:
     """Bytes of the longest prefix of whole characters that has ``budget`` tokens or fewer."""
     raw = np.frombuffer(text.encode() + b" ", np.uint8)[1:]
@@ -148,7 +157,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, budget: int, key: str = "
             totals = np.array([c[-1] if c else 0 for c in counts], np.int64)
             n_tokens, fits, stored = [], [], []
             for i, (first, end) in enumerate(zip(offsets, offsets[1:])):
-                if whole[i] or with_prefixes:
+                if whole[i]:
                     text = texts[i].as_py()
                     own = counter.prefixes(text)
                     n_tokens.append(own[-1] if own else 0)
@@ -162,7 +171,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, budget: int, key: str = "
                 fits.append(len("".join(pieces).encode()) + _fitting(
                     distinct[codes[first + beyond]], counts[codes[first + beyond]], budget - int(upto[beyond - 1] if beyond else 0))
                     if beyond < len(upto) else -1)
-                stored.append(None)
+                own = codes[first:end]
+                stored.append(_joined([counts[c] for c in own], upto - totals[own]).tobytes() if with_prefixes else None)
             n_bytes = pc.binary_length(texts).cast(pa.int64())
             fits = pa.array(fits, pa.int64())
             yield pa.RecordBatch.from_arrays(

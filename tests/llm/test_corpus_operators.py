@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statledger.llm import language, packing, toxicity
+from statledger.llm import language, packing, queries, toxicity
 from statledger.llm.embeddings import near_vectors
 from statledger.llm.leaks import drop_leaks, leaks
 from statledger.llm.mixing import mix, take_mix
@@ -128,6 +128,27 @@ def test_prefix_counts_equal_the_tokenizer(docs):
     assert sorted((r.n_bytes, r.n_tokens) for r in rows) == expected
 
 
+def test_stored_prefix_counts_answer_any_cut(spark):
+    file = tokenizer_file("byte_bpe_50k.json")
+    known = Tokenizer.from_file(file)
+    texts = ["Plain words, and more.\nA second line of them.", "wide  space", "é ß 中文 x", "a" * 300 + " b", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in token_counts(docs, file, budget=5, with_prefixes=True).collect():
+        text, counts = texts[row.doc_id] or "", np.frombuffer(row.prefix_tokens, "<i4")
+        assert len(counts) == row.n_bytes
+        ends = [len(text[:end].encode()) for end in range(1, len(text) + 1)]
+        assert [counts[end - 1] for end in ends] == [len(known.encode(text[:end]).ids) for end in range(1, len(text) + 1)]
+        assert row.n_tokens == (counts[-1] if len(counts) else 0)
+        assert row.fit_bytes == max((end for end in ends if counts[end - 1] <= 5), default=0)
+
+
+def test_token_count_job_stores_every_prefix(spark, data_root, monkeypatch):
+    made = []
+    monkeypatch.setattr(queries, "token_counts", lambda *args, **options: made.append(token_counts(*args, **options)) or made[0])
+    assert "n_tokens" in queries.count_tokens(spark, str(data_root / "sf0.01")).columns
+    assert "prefix_tokens" in made[0].columns
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_unpack_anywhere(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 501, dtype=np.uint32)
