@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statledger.functions.arith import ts_literal
-from statledger.operators import activity, landing, merge, reports
+from statledger.model import TABLE_SCHEMAS
+from statledger.operators import activity, history, landing, merge, reports
+from statledger.plans import erasure
 from statledger.plans import store as store_mod
 from statledger.plans import sync as sync_mod
 from statledger.plans import views
@@ -342,6 +344,24 @@ def name_changes(spark, data_dir):
                                  _read(spark, data_dir, "player_registry"))
 
 
+def counter_history(spark, data_dir, out_path: str | None = None):
+    """Write every value the store ever held with its period, and return the written table.
+
+    ``statledger.operators.history.counters_as_of`` reads the counters of any past landing from it.
+    """
+    path = out_path or scratch_path(spark, "counter-history")
+    accepted = landing.accepted_copies(_files(spark, data_dir)).select("snapshot_ts", "uuid", "entries")
+    found = history.counter_history(_counters(spark, data_dir), accepted)
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def vanished_sections_history(spark, data_dir):
+    """Each time a player's section stopped being supported by their files, over all landings."""
+    support = history.section_support(landing.accepted_copies(_files(spark, data_dir)))
+    return history.vanished_sections(_counters(spark, data_dir), support)
+
+
 def check_constraints(spark, data_dir):
     players, documents, counters = _state(spark, data_dir)
     return merge.check_constraints(landing.classify_copies(_files(spark, data_dir)),
@@ -444,6 +464,30 @@ def sync_and_report(spark, data_dir, store_root: str | None = None, section_view
     return reports.player_overview(state.players, state.counters, as_of)
 
 
+def sync_world_folder(spark, world_dir: str, name_cache: str | None = None, store_root: str | None = None, run_ts=None):
+    """Sync a game world's folder into a store; its counters with their players' names.
+
+    ``name_cache`` is by default ``usercache.json`` next to the world folder; without a usable one
+    names stay NULL.  A missing ``stats`` folder is an error.
+    """
+    root = store_root or scratch_path(spark, "store")
+    cache = name_cache or f"{world_dir.rstrip('/').rpartition('/')[0]}/usercache.json"
+    prepare(spark)
+    sync_mod.sync_world(spark, world_dir, cache, root, run_ts or _now())
+    state = store_mod.read_state(spark, root)
+    return (state.counters.join(state.players.select("uuid", "name"), "uuid", "left")
+            .select("uuid", "name", "section", "stat_key", "stat_value"))
+
+
+def erase_players(spark, data_dir, requests: DataFrame, out_dir: str | None = None):
+    """Write all tables of a data folder without the players in ``requests`` (uuid); rows kept, changed and deleted.
+
+    The written folder replaces the old one in every job.  A store is cleaned by ``plans.erasure.erase_from_store``.
+    """
+    tables = {name: _read(spark, data_dir, name) for name in TABLE_SCHEMAS}
+    return erasure.erase_players(spark, tables, requests, out_dir or scratch_path(spark, "erased"))
+
+
 def _live_state(spark, data_dir, store_root: str | None):
     """The newest committed state of a store, or the data folder's tables before the first commit."""
     live = store_mod.read_state(spark, store_root) if store_root else None

@@ -11,8 +11,8 @@ import pytest
 
 from statledger.operators import landing
 from statledger.plans import jobs
-from statledger.plans.store import read_state
-from statledger.plans.sync import sync_world
+from statledger.plans.store import read_state, read_version_table
+from statledger.plans.sync import QUARANTINE_SCHEMA, sync_world
 from statledger.sources.files import read_name_cache_file, read_stat_folder
 
 RUN = datetime(2024, 1, 1)
@@ -61,3 +61,27 @@ def test_synced_world_answers_sql(spark, world, tmp_path):
     assert [r.name for r in jobs.top_miners(spark, read_state(spark, root)).collect()] == ["Ann"]
     views = {r.view_name: r.row_count for r in jobs.register_report_views(spark, read_state(spark, root), RUN).collect()}
     assert len(views) == 14 and views["v_top_warriors"] == 1 and views["v_player_summary"] == 2
+
+
+def test_world_folder_gives_named_counters(spark, world, tmp_path):
+    def synced(*args):
+        return {tuple(r)[:4] + (int(r.stat_value),) for r in jobs.sync_world_folder(spark, str(world / "world"), *args).collect()}
+
+    root = str(tmp_path / "named")
+    named = {("a", "Ann", "mined", "minecraft:stone", 10), ("b+c", None, "killed", "minecraft:zombie", 2)}
+    assert synced(None, root) == named
+    assert [r.uuid for r in read_version_table(spark, root, "quarantine", QUARANTINE_SCHEMA).collect()] == ["bad"]
+    (world / "usercache.json").write_text('[{"uuid":"a"')
+    nameless = {(u, None, *rest) for u, _, *rest in named}
+    assert synced() == nameless == synced(str(world / "no-such-cache.json"))
+    (world / "usercache.json").write_text('[{"uuid":"a","name":null}, 1]')
+    (world / "world" / "stats" / "quiet.json").write_text("{}")
+    assert synced(None, str(tmp_path / "quiet")) == nameless
+    assert "quiet" in {r.uuid for r in read_state(spark, str(tmp_path / "quiet")).players.collect()}
+
+
+def test_world_without_files_or_folder(spark, tmp_path):
+    (tmp_path / "empty" / "stats").mkdir(parents=True)
+    assert jobs.sync_world_folder(spark, str(tmp_path / "empty")).count() == 0
+    with pytest.raises(Exception):
+        jobs.sync_world_folder(spark, str(tmp_path / "absent"))
