@@ -13,6 +13,8 @@ with no Python in the data path.  The rules follow a strict JSON reader:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,12 +84,17 @@ def stats_map(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.stats", "map<string,variant>")
 
 
-def section_value(stats: Column, section: str) -> Column:
+def section_value(stats: Column, section: Column) -> Column:
     """The raw variant at ``"minecraft:<section>"`` of a stats map; NULL when absent."""
-    return F.try_element_at(stats, F.lit(SECTION_PREFIX + section))
+    return F.try_element_at(stats, F.concat(F.lit(SECTION_PREFIX), section))
+
 
+def each_section(of: Callable[[Column], Column]) -> Column:
+    """An array with ``of(section)`` for each of the nine sections, from one expression for all of them."""
+    return F.transform(F.lit(list(SECTIONS)), of)
 
-def section_entries(stats: Column, section: str) -> Column:
+
+def section_entries(stats: Column, section: Column) -> Column:
     """The section's entries as map<string, variant>; NULL when absent or not an object."""
     return F.try_variant_get(section_value(stats, section), "$", "map<string,variant>")
 
@@ -98,14 +105,14 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 def _typed(e: Column) -> Column:
     """Step 1: the value's variant type, decoded once."""
     t = F.schema_of_variant(e["value"])
-    return F.struct(e["key"].alias("key"), e["value"].alias("value"), t.alias("t"),
+    return F.struct(e["section"].alias("section"), e["key"].alias("key"), e["value"].alias("value"), t.alias("t"),
                     (t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")).alias("is_number"))
 
 
 def _extracted(x: Column) -> Column:
     """Step 2: the typed payload, read only for the type it has."""
     return F.struct(
-        x["key"].alias("key"), x["t"].alias("t"), x["is_number"].alias("is_number"),
+        x["section"].alias("section"), x["key"].alias("key"), x["t"].alias("t"), x["is_number"].alias("is_number"),
         F.when(x["is_number"], F.try_variant_get(x["value"], "$", "decimal(38,18)")).alias("number"),
         F.when(x["t"] == "STRING", F.try_variant_get(x["value"], "$", "string")).alias("text"),
         F.when(x["t"] == "BOOLEAN", F.try_variant_get(x["value"], "$", "boolean")).alias("flag"))
@@ -115,39 +122,36 @@ def _read_text(y: Column) -> Column:
     """Step 3: integer strings read once (sign, spaces and underscores allowed)."""
     is_int_text = y["text"].rlike(_INTEGER_STRING)
     return F.struct(
-        y["key"].alias("key"), y["t"].alias("t"), y["is_number"].alias("is_number"),
+        y["section"].alias("section"), y["key"].alias("key"), y["t"].alias("t"), y["is_number"].alias("is_number"),
         y["number"].alias("number"), y["flag"].alias("flag"),
         is_int_text.alias("is_int_text"),
         F.when(is_int_text, F.regexp_replace(y["text"], r"[\s_]", "").try_cast("decimal(38,0)")).alias("text_value"))
 
 
-def _decided(section: str):
+def _decided(z: Column) -> Column:
     """Step 4: the entry's kind and integer value (see ``convert_entries``)."""
-    def decide(z: Column) -> Column:
-        t, number = z["t"], z["number"]
-        kind = (
-            F.when(z["is_number"], F.when(number.isNull(), "overflow").otherwise("int"))
-            .when(t == "BOOLEAN", "int")
-            .when(t == "STRING",
-                  F.when(z["is_int_text"], F.when(z["text_value"].isNull(), "overflow").otherwise("int"))
-                  .otherwise("string"))
-            .when(t == "VOID", "null")
-            .when(t.startswith("ARRAY"), "array")
-            .otherwise("object")
-        )
-        truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("decimal(38,0)")
-        value = (
-            F.when(z["is_number"], truncated)
-            .when(t == "BOOLEAN", F.when(z["flag"], 1).otherwise(0).cast("decimal(38,0)"))
-            .when(t == "STRING", z["text_value"])
-        )
-        return F.struct(F.lit(section).alias("section"), z["key"].alias("stat_key"),
-                        kind.alias("kind"), value.alias("value"))
-    return decide
-
-
-def convert_entries(entries: Column, section: str) -> Column:
-    """Convert an array of (key, variant value) entries of one section.
+    t, number = z["t"], z["number"]
+    kind = (
+        F.when(z["is_number"], F.when(number.isNull(), "overflow").otherwise("int"))
+        .when(t == "BOOLEAN", "int")
+        .when(t == "STRING",
+              F.when(z["is_int_text"], F.when(z["text_value"].isNull(), "overflow").otherwise("int"))
+              .otherwise("string"))
+        .when(t == "VOID", "null")
+        .when(t.startswith("ARRAY"), "array")
+        .otherwise("object")
+    )
+    truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("decimal(38,0)")
+    value = (
+        F.when(z["is_number"], truncated)
+        .when(t == "BOOLEAN", F.when(z["flag"], 1).otherwise(0).cast("decimal(38,0)"))
+        .when(t == "STRING", z["text_value"])
+    )
+    return F.struct(z["section"].alias("section"), z["key"].alias("stat_key"), kind.alias("kind"), value.alias("value"))
+
+
+def convert_entries(entries: Column) -> Column:
+    """Convert an array of (section, key, variant value) entries.
 
     Each element becomes ``struct(section, stat_key, kind, value)``: ``kind`` is
     ``int`` when the value converts (``value`` holds the integer, which may still
@@ -158,14 +162,13 @@ def convert_entries(entries: Column, section: str) -> Column:
     and underscores.  The conversion runs in steps so that each variant value is
     decoded once (lambda bodies get no common-subexpression elimination).
     """
-    return F.transform(F.transform(F.transform(F.transform(entries, _typed), _extracted), _read_text),
-                       _decided(section))
+    return F.transform(F.transform(F.transform(F.transform(entries, _typed), _extracted), _read_text), _decided)
 
 
 def counter_value(v: Column) -> Column:
     """Convert one variant counter value to ``struct(kind, value)`` (see ``convert_entries``)."""
-    one = F.array(F.struct(F.lit("").alias("key"), v.alias("value")))
-    converted = F.element_at(convert_entries(one, ""), 1)
+    one = F.array(F.struct(F.lit("").alias("section"), F.lit("").alias("key"), v.alias("value")))
+    converted = F.element_at(convert_entries(one), 1)
     return F.struct(converted["kind"].alias("kind"), converted["value"].alias("value"))
 
 
@@ -175,10 +178,12 @@ def converted_entries(stats: Column) -> Column:
     Each element is ``struct(section, stat_key, kind, value)`` with the section
     name without its prefix.  Sections that are absent or not objects add nothing.
     """
-    empty = F.array().cast("array<struct<key:string,value:variant>>")
-    per_section = [convert_entries(F.coalesce(F.map_entries(section_entries(stats, s)), empty), s)
-                   for s in SECTIONS]
-    return F.flatten(F.array(*per_section))
+    def entries(section: Column) -> Column:
+        return F.transform(F.map_entries(section_entries(stats, section)),
+                           lambda e: F.struct(section.alias("section"), e["key"].alias("key"), e["value"].alias("value")))
+
+    # The array of a missing section is NULL and is left out before flattening.
+    return convert_entries(F.flatten(F.filter(each_section(entries), lambda a: a.isNotNull())))
 
 
 def entry_breaks_limits(e: Column) -> Column:
@@ -211,7 +216,7 @@ def reject_reason(text: Column, doc: Column, uuid: Column, entries: Column,
     )
 
 
-def section_state(stats: Column, section: str) -> Column:
+def section_state(stats: Column, section: Column) -> Column:
     """Why a section of a stats map yields no counters: absent, empty, not_object or invalid.
 
     NULL when the section yields at least one counter.

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statledger.model import COUNTER_TYPE, SECTIONS
-from statledger.functions.documents import section_state
+from statledger.functions.documents import each_section, section_state
+from statledger.model import COUNTER_TYPE
 from statledger.operators.merge import COUNTER_KEY
 
 _SECTION = ("uuid", "section")
@@ -31,18 +31,17 @@ def counter_history(counters: DataFrame, accepted: DataFrame) -> DataFrame:
     Sections travel whole until their landings are in order, so what is shuffled are the
     documents' sections and not single counters, and one shuffle serves both windows.
     """
-    pair = "array<struct<stat_key:string,stat_value:decimal(20,0)>>"
     stored = (counters.groupBy(*_SECTION)
               .agg(F.collect_list(F.struct("stat_key", F.col("stat_value").cast(COUNTER_TYPE).alias("stat_value"))).alias("held"),
                    F.max("updated_at").alias("stored_at"))
               .withColumn("at", F.lit(None).cast("timestamp_ntz")))
 
-    def own(section: str) -> Column:
+    def own(section: Column) -> Column:
         kept = F.filter("entries", lambda e: (e["section"] == section) & (e["kind"] == "int"))
         held = F.transform(kept, lambda e: F.struct(e["stat_key"].alias("stat_key"), e["value"].cast(COUNTER_TYPE).alias("stat_value")))
-        return F.struct(F.lit(section).alias("section"), held.cast(pair).alias("held"))
+        return F.struct(section.alias("section"), held.alias("held"))
 
-    landed = (accepted.select("uuid", F.col("snapshot_ts").alias("at"), F.explode(F.array(*map(own, SECTIONS))).alias("s"))
+    landed = (accepted.select("uuid", F.col("snapshot_ts").alias("at"), F.explode(each_section(own)).alias("s"))
               .where(F.size("s.held") > 0)
               .select("uuid", "s.section", "s.held", F.lit(None).cast("timestamp_ntz").alias("stored_at"), "at"))
     section = Window.partitionBy(*_SECTION)
@@ -81,11 +80,11 @@ def section_support(accepted: DataFrame) -> DataFrame:
     ``accepted`` has snapshot_ts, uuid, entries and stats; ``state`` says why a section gives no
     counters (absent, empty, not_object or invalid).
     """
-    def own(section: str) -> Column:
+    def own(section: Column) -> Column:
         n = F.size(F.filter("entries", lambda e: (e["section"] == section) & (e["kind"] == "int")))
-        return F.struct(F.lit(section).alias("section"), n.alias("n"), F.when(n == 0, section_state(F.col("stats"), section)).alias("state"))
+        return F.struct(section.alias("section"), n.alias("n"), F.when(n == 0, section_state(F.col("stats"), section)).alias("state"))
 
-    return accepted.select("snapshot_ts", "uuid", F.inline(F.array(*map(own, SECTIONS))))
+    return accepted.select("snapshot_ts", "uuid", F.inline(each_section(own)))
 
 
 def vanished_sections(counters: DataFrame, support: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def vanished_sections(counters: DataFrame, support: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), F.max("updated_at").alias("written_at"))
               .withColumns({"snapshot_ts": F.lit(None).cast("timestamp_ntz"), "state": F.lit(None).cast("string")}))
     order = Window.partitionBy(*_SECTION).orderBy(F.asc_nulls_first("snapshot_ts"))
-    later = order.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*_SECTION).orderBy(F.desc_nulls_last("snapshot_ts")).rowsBetween(Window.unboundedPreceding, -1)
     supported = F.when(F.col("state").isNull(), F.col("snapshot_ts"))
     return (stored.unionByName(support.withColumn("written_at", F.col("snapshot_ts")))
             .withColumns({"row_count": F.lag("n").over(order).cast("bigint"), "last_updated": F.lag("written_at").over(order),

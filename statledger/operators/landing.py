@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from statledger.functions.arith import elapsed_micros
 from statledger.functions.documents import (
     converted_entries,
+    each_section,
     has_non_finite_number,
     reject_reason,
     section_state,
@@ -257,8 +258,7 @@ def section_states(accepted: DataFrame) -> DataFrame:
 
     Columns: snapshot_ts, uuid, section, state.
     """
-    states = F.array(*[F.struct(F.lit(s).alias("section"), section_state(F.col("stats"), s).alias("state"))
-                       for s in SECTIONS])
+    states = each_section(lambda s: F.struct(s.alias("section"), section_state(F.col("stats"), s).alias("state")))
     return (accepted
             .select("snapshot_ts", "uuid", F.explode(states).alias("s"))
             .where(F.col("s.state").isNotNull())

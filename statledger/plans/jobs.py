@@ -580,3 +580,9 @@ def sync_stream(spark, data_dir, stream_root: str | None = None, store_root: str
     root = store_root or scratch_path(spark, "store")
     state = streamed.sync_stream(spark, data_dir, _streams(spark, stream_root), _stored_base(spark, data_dir), root)
     return state.players
+
+
+def stream_sync_report(spark, data_dir, stream_root: str | None = None):
+    """Per run of the streaming sync, the landings and files it took in and the size of the store after it."""
+    from statledger.streaming import monitor
+    return monitor.stream_sync_report(spark, data_dir, _streams(spark, stream_root), _stored_base(spark, data_dir))
