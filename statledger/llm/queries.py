@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statledger.llm import toxicity
+from statledger.llm.alignment import align_tokens, rate_links
 from statledger.llm.embeddings import near_vectors
 from statledger.llm.language import identify, learn
 from statledger.llm.leaks import leaks
 from statledger.llm.mixing import mix
 from statledger.llm.packing import document_tokens, read_token_blocks, write_token_blocks
+from statledger.llm.quality import judge_quality
 from statledger.llm.sharding import assign_shards
 from statledger.llm.simhash import near_duplicates
-from statledger.llm.tables import read_documents
+from statledger.llm.tables import keep, read_documents
 from statledger.llm.token_counts import token_counts
 from statledger.session import scratch_path
 
@@ -84,3 +86,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how much of it was found."""
     return leaks(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark")).drop("text_mark")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies stand for each other in every document, and how common its token pairs are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_documents(spark, data_dir), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = rate_links(keep(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counted faults, and whether its characters and words are like those of its language."""
+    judged = judge_quality(read_documents(spark, data_dir).select("doc_id", "lang", "text"))
+    return judged.select("doc_id", "quality.*")
