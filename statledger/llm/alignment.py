@@ -24,6 +24,9 @@ from statledger.llm.pieces import Memo, gather, slices
 
 #: A word that byte-level encodings split nowhere but before its mark.
 PLAIN = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+MARKS = ",.\n"
+#: What pieces must not hold if texts are cut between letters and marks and behind ends of lines.
+ACROSS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][,.\n]|\n.")
 SPACE = "▁"  # how the pieces of the second tokenizer write a space
 
 
@@ -49,20 +52,29 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def _lone_space_bytes() -> tuple[np.ndarray, np.ndarray]:
-    """Bytes that may come before and after a space at which a text can be cut: parts of no white space."""
-    before, after = np.zeros(256, bool), np.zeros(256, bool)
-    before[0x21:0x7F] = after[0x21:0x7F] = True
-    after[0xC3:0xE1] = after[0xE4:0xF5] = True  # white space beyond ASCII begins with C2, E1, E2 or E3
-    return before, after
+def _cuts(raw: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes where neither tokenizer has a token that goes on: see ``Aligner``."""
+    solid, letter = np.zeros(256, bool), np.zeros(256, bool)
+    solid[0x21:0x7F] = letter[[*range(65, 91), *range(97, 123)]] = True
+    follows = solid.copy()  # white space beyond ASCII begins with C2, E1, E2 or E3
+    follows[0xC3:0xE1] = follows[0xE4:0xF5] = True
+
+    def behind_letter(at: np.ndarray) -> np.ndarray:
+        last = raw[at - 1]
+        return letter[last] | ((raw[at - 2] == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7))  # not the signs × and ÷
+
+    space, mark, line = (np.flatnonzero(np.isin(raw[2:-1], [*wanted])) + 2 for wanted in (b" ", MARKS.encode(), b"\n"))
+    return np.concatenate([space[(solid[raw[space - 1]] | behind_letter(space)) & follows[raw[space + 1]]], mark[behind_letter(mark)],
+                           line[solid[raw[line - 1]] & follows[raw[line + 1]]] + 1])
 
 
 class Aligner:
     """Encodes texts with two tokenizers and groups their tokens at shared ends.
 
     The first is a byte-level encoding and gets a space before the text, as the second adds one
-    itself.  Neither has tokens that go on behind a lone space, so texts are cut there and each
-    distinct piece is encoded and aligned once.  Tokenizers without this property get whole texts.
+    itself.  Neither has tokens that go on behind a lone space, between a letter and a mark or behind a
+    line's end, so texts are cut there and each distinct piece is encoded and aligned once.
+    Tokenizers without this property get whole texts.
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
@@ -78,7 +90,8 @@ class Aligner:
         self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
         splitter = stated.get("pre_tokenizer") or {}
         self.plain = not stated.get("normalizer") and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        self.cuttable = self.plain and not any(SPACE in p.lstrip(SPACE) for p in names)
+        self.cuttable = self.plain and not any(SPACE in p.lstrip(SPACE) or ACROSS.search(p) for p in names)
+        self.before = {text: len(self.second.encode(text)) for text in ("a", "\n")}
         self.known = Memo(self.align)
 
     def encode_first(self, text: str) -> list[int]:
@@ -90,9 +103,14 @@ class Aligner:
         return self.first.encode(text, add_special_tokens=False).ids
 
     def align(self, texts: list[str]) -> list[tuple]:
-        """Per text, which begins with a space: (tokens of the first, of the second, groups, links), or () if bytes differ."""
+        """Per piece: (tokens of the first, tokens of the second, groups, links), or () if bytes differ."""
         out, written, pieces = [], self.written, self.pieces
-        for text, b in zip(texts, self.second.encode([t[1:] for t in texts], num_threads=1)):
+        # The second tokenizer puts a space before all it gets, so pieces that lack one get what may stand before them.
+        before = ["" if t[0] == " " else "a" if t[0] in MARKS else "\n" for t in texts]
+        encoded = self.second.encode([lead + t if lead else t[1:] for lead, t in zip(before, texts)], num_threads=1)
+        for text, lead, b in zip(texts, before, encoded):
+            if lead:
+                del b[:self.before[lead]]
             a, raw = self.encode_first(text), text.encode()
             own, other = [written[i] for i in a], [pieces[i] for i in b]
             if b"".join(own) != raw or b"".join(other) != raw:
@@ -113,11 +131,7 @@ class Aligner:
         starts = ends[:-1]
         if self.cuttable and len(texts):
             raw = np.frombuffer(texts.buffers()[2], np.uint8)[:ends[-1]]
-            before, after = _lone_space_bytes()
-            at = np.flatnonzero(raw[2:-1] == 32) + 2
-            last = raw[at - 1]
-            letter = (last >= 0x80) & (last < 0xC0) & (raw[at - 2] >= 0xC3) & (raw[at - 2] < 0xE0)  # one of two bytes
-            at = at[(before[last] | letter) & after[raw[at + 1]]]
+            at = _cuts(raw)
             begins = np.zeros(len(raw), bool)
             begins[at[at >= ends[0]]] = begins[starts] = True
             starts = np.flatnonzero(begins)
