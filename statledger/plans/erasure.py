@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 
 from statledger.functions.documents import is_string, parse_strict
 from statledger.operators.landing import with_computed
-from statledger.plans.store import STATE_TABLES, State, latest_commit, publish
+from statledger.plans.store import STATE_TABLES, State, latest_commit, publish, read_state
 from statledger.plans.sync import settled
 from statledger.session import prepare, shared_dir
 
@@ -108,8 +108,8 @@ def erase_from_store(spark: SparkSession, store_root: str, requests: DataFrame,
     if commit is None:
         raise ValueError(f"no committed state in {store_root}")
     ids = requests.select("uuid").where("uuid IS NOT NULL").distinct()
-    tables = {name: spark.read.schema(STATE_TABLES[name]).parquet(f"{commit.folder}/{name}") if name in STATE_TABLES
-              else spark.read.parquet(f"{commit.folder}/{name}") for name in commit.tables}
+    tables = {name: spark.read.parquet(f"{commit.folder}/{name}") for name in commit.tables if name not in STATE_TABLES}
+    tables |= zip(STATE_TABLES, read_state(spark, store_root).tables())
     tables = {name: t.join(ids, "uuid", "left_anti").select(*t.columns) if "uuid" in t.columns else t for name, t in tables.items()}
     others = {name: t for name, t in tables.items() if name not in STATE_TABLES}
     return publish(spark, new_root, State(*(tables[name] for name in STATE_TABLES)), run_ts,

@@ -448,6 +448,11 @@ def sync_all_landings(spark, data_dir, store_root: str | None = None):
     return state.counters
 
 
+def incremental_sync(spark, stat_files: DataFrame, name_caches: DataFrame, store_root: str, base: store_mod.State | None = None):
+    """Take in the copies that a store in use lacks, rewriting only their players' buckets; every counter that changed."""
+    return sync_mod.sync_changes(spark, stat_files, name_caches, store_root, base)
+
+
 def sync_and_report(spark, data_dir, store_root: str | None = None, section_views: dict[str, str] | None = None):
     """Sync everything that has landed, register the views over the new state and return its player overview.
 
