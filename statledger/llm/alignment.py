@@ -25,6 +25,8 @@ from statledger.llm.pieces import Memo, gather, slices
 #: A word that byte-level encodings split nowhere but before its mark.
 PLAIN = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 MARKS = ",.\n"
+#: Most distinct pieces whose alignment a task remembers.
+REMEMBERED = 150_000
 #: What pieces must not hold if texts are cut between letters and marks and behind ends of lines.
 ACROSS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][,.\n]|\n.")
 SPACE = "▁"  # how the pieces of the second tokenizer write a space
@@ -92,7 +94,7 @@ class Aligner:
         self.plain = not stated.get("normalizer") and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         self.cuttable = self.plain and not any(SPACE in p.lstrip(SPACE) or ACROSS.search(p) for p in names)
         self.before = {text: len(self.second.encode(text)) for text in ("a", "\n")}
-        self.known = Memo(self.align)
+        self.known = Memo(self.align, REMEMBERED)
 
     def encode_first(self, text: str) -> list[int]:
         word = PLAIN.fullmatch(text) if self.plain else None
