@@ -19,9 +19,9 @@ SAMPLE = 2000
 DISCOUNT = 0.75
 UNSEEN = 1e-7
 NO_LANGUAGE = "und"
-#: A text is rejected if its cross-entropy lies this far beyond the calibrated quantile of its
-#: language; texts with fewer letters than LETTERS say too little to be rejected.
-QUANTILE, MARGIN, LETTERS = 0.999, 1.5, 20
+#: A text is rejected if its cross-entropy is more than MARGIN times the median of its language, taken over one
+#: in HELD_OUT sampled documents; the models learn from the others. Texts with fewer letters than LETTERS say too little.
+MARGIN, HELD_OUT, LETTERS = 1.4, 5, 20
 
 
 def hashes(points: np.ndarray) -> np.ndarray:
@@ -109,15 +109,20 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
     Rows without text or language are left out.  Their n-grams are counted in Spark; what
     reaches the driver are the distinct n-grams of the sample.  None if nothing is labelled.
+    Limits for rejection come from further documents, which the models have not seen: on their
+    own documents they are surer than on any other.  The median keeps a few odd texts from
+    moving a limit.  A language without such documents has no limit.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
-    shares = {r["lang"]: min(1.0, sample / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    wanted = sample * HELD_OUT / (HELD_OUT - 1)
+    shares = {r["lang"]: min(1.0, wanted / r["count"]) for r in rows.groupBy("lang").count().collect()}
     if not shares:
         return None
     share = F.element_at(F.create_map(*(F.lit(x) for item in shares.items() for x in item)), F.col("lang"))
     picked = rows.where(F.pmod(F.xxhash64("key", F.lit("language")), F.lit(1_000_000)) < share * 1_000_000)
-    words = (picked.select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word <> ''")
+    held_out = F.pmod(F.xxhash64("key", F.lit("limits")), F.lit(HELD_OUT)) == 0
+    words = (picked.where(~held_out).select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").count())
     padded = words.select("lang", "count", F.concat(F.lit(" " * (ORDER - 1)), "word", F.lit(" ")).alias("word"))
     grams = (padded.select("lang", "count", F.explode(F.expr(
@@ -126,11 +131,10 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     if not len(grams):
         return None
     models = LanguageModels(list(grams["gram"]), grams[sorted(shares)].fillna(0).to_numpy(), sorted(shares))
-    judged = identify(picked, models, key="key").where(f"letters >= {LETTERS}").groupBy("lang_pred").agg(
-        F.percentile_approx("cross_entropy", QUANTILE, 10_000).alias("limit")).collect()
-    for name, limit in judged:
-        if name in models.languages:
-            models.limits[models.languages.index(name)] = limit * MARGIN
+    usual = identify(picked.where(held_out), models, key="key").where(f"letters >= {LETTERS}").groupBy("lang_pred").agg(
+        F.percentile_approx("cross_entropy", 0.5, 10_000)).collect()
+    for name, median in usual:
+        models.limits[models.languages.index(name)] = median * MARGIN
     return models
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statledger.llm import language, packing, queries, toxicity
+from statledger.llm import embeddings, language, packing, queries, toxicity
 from statledger.llm.embeddings import near_vectors
 from statledger.llm.leaks import drop_leaks, leaks
 from statledger.llm.mixing import mix, take_mix
@@ -99,6 +99,15 @@ def test_vectors_match_brute_force(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_links_across_tiles_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE", 40)
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((50, 6)), 8, axis=0) + 0.2 * rng.standard_normal((400, 6))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert [r.n_links for r in found.orderBy("vec_id").collect()] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
+
+
 def test_vectors_of_each_length_are_compared(spark):
     rows = [(0, [1.0, 2.0]), (1, [2.0, 4.0]), (2, [1.0, 2.0]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.0]), (5, [3.0])]
     found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
@@ -211,6 +220,27 @@ def test_held_out_languages_and_toxicity(spark, data_root):
     assert scores["score"][scores["toxic"] == 1].mean() > 2 * scores["score"][scores["toxic"] == 0].mean()
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_texts_in_a_language_never_learnt_are_rejected(spark, data_root, unknown):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet")).where("lang IS NOT NULL")
+    held_out = F.col("doc_id") % 3 == 0
+    models = language.learn(docs.where(~held_out & (F.col("lang") != unknown)))
+    rows = language.identify(docs.where(held_out), models, carry=["lang"]).toPandas()
+    foreign = rows["lang"] == unknown
+    assert rows["rejected"][foreign].mean() > 0.9 and rows["rejected"][~foreign].mean() <= 0.02
+
+
+def test_odd_texts_do_not_move_the_limits(spark):
+    """The noise is made up for the test."""
+    rng = np.random.default_rng(6)
+    noise = lambda: "".join(rng.choice(list("qxzjkvw"), 200))
+    plain = lambda: " ".join(rng.choice(["river", "stone", "bridge", "morning", "garden", "letter"], 40))
+    rows = [(i, noise() if i % 10 == 0 else plain(), "en") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, "12 34", "en"), (301, None, "en"), (302, plain(), None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.drop_unidentified(docs).collect()}
+    assert {i for i, text, _ in rows if i % 10} | {302} <= kept and not {300, 301} & kept
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.where("false")
     file = tokenizer_file("word_bpe_49k.json")
