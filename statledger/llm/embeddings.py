@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from statledger.llm.components import Forest, components
 from statledger.llm.tables import keep
 
-#: Vectors of one tile; a task compares two tiles at a time, in strips of STRIP rows.
-TILE = 4096
-STRIP = 512
+#: Vectors of one tile; a task compares two tiles at a time, in strips of STRIP rows. Every tile travels to all
+#: tiles near it, so larger ones mean fewer copies: of 64 components, two tiles take 34 MB.
+TILE = 32_768
+STRIP = 128
 #: Leading components by which tiles are laid out, and those that the first product covers.
 GRID_DIMS = 2
 LEAD_DIMS = 24
@@ -104,13 +105,12 @@ def linked_vectors(source: DataFrame, dims: int, threshold: float) -> DataFrame:
     grid = rows.sparkSession.createDataFrame(sizes, "cell array<int>, cuts int")
 
     def packed(tile: pd.DataFrame) -> pd.DataFrame:
-        """One row for each pair that the tile is part of, with all of its vectors."""
+        """The tile's vectors in one row, and the pairs that it is part of."""
         own = (*map(int, tile["cell"].iloc[0]), int(tile["cut"].iloc[0]))
         near = [(*cell, cut) for step in itertools.product((-1, 0, 1), repeat=lead)
                 for cell in [tuple(o + s for o, s in zip(own, step))] for cut in range(cuts.get(cell, 0))]
-        pairs = [str(sorted((own, other))) for other in near]
-        return pd.DataFrame({"pair": pairs, "alone": [other == own for other in near], "nodes": tile["node"].to_numpy().tobytes(),
-                             "counts": tile["n"].to_numpy().tobytes(), "rows": b"".join(tile["row"])})
+        return pd.DataFrame({"own": [str([own, own])], "pairs": [[str(sorted((own, other))) for other in near]], "nodes": [tile["node"].to_numpy().tobytes()],
+                             "counts": [tile["n"].to_numpy().tobytes()], "rows": [b"".join(tile["row"])]})
 
     def matched(pair: pd.DataFrame) -> pd.DataFrame:
         sides = [(np.frombuffer(s.nodes, np.int64), np.frombuffer(s.counts, np.int64),
@@ -134,8 +134,9 @@ def linked_vectors(source: DataFrame, dims: int, threshold: float) -> DataFrame:
 
     cut = F.pmod(F.xxhash64("node"), F.col("cuts")).alias("cut")
     tiles = (rows.join(F.broadcast(grid), "cell").select("cell", cut, "node", "n", "row").groupBy("cell", "cut")
-             .applyInPandas(packed, "pair string, alone boolean, nodes binary, counts binary, rows binary"))
-    found = keep(tiles.groupBy("pair").applyInPandas(matched, "node long, links long, root long"), "vector-links")
+             .applyInPandas(packed, "own string, pairs array<string>, nodes binary, counts binary, rows binary"))
+    dealt = keep(tiles, "tiles").select(F.explode("pairs").alias("pair"), "own", "nodes", "counts", "rows").withColumn("alone", F.col("pair") == F.col("own"))
+    found = keep(dealt.drop("own").groupBy("pair").applyInPandas(matched, "node long, links long, root long"), "vector-links")
 
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "of")
