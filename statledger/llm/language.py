@@ -20,8 +20,9 @@ DISCOUNT = 0.75
 UNSEEN = 1e-7
 NO_LANGUAGE = "und"
 #: A text is rejected if its cross-entropy is more than MARGIN times the median of its language, taken over one
-#: in HELD_OUT sampled documents; the models learn from the others. Texts with fewer letters than LETTERS say too little.
-MARGIN, HELD_OUT, LETTERS = 1.4, 5, 20
+#: in HELD_OUT sampled documents; the models learn from the others. Short texts vary more: of n letters, they may lie
+#: SPREAD / sqrt(n) further off, and with fewer letters than LETTERS they say too little.
+MARGIN, HELD_OUT, SPREAD, LETTERS = 1.5, 5, 3.0, 20
 
 
 def hashes(points: np.ndarray) -> np.ndarray:
@@ -151,7 +152,7 @@ def judged(models: LanguageModels | None, texts: pa.Array) -> list[pa.Array]:
         apart = np.exp(-np.minimum(n, 100)[:, None] * (entropy - least[:, None]))
         scores = np.where(n > 0, 1 / apart.sum(axis=1), 0.0)
         names = np.where(n > 0, np.array(models.languages, object)[best], NO_LANGUAGE)
-        rejected = (n == 0) | ((n >= LETTERS) & (least > models.limits[best]))
+        rejected = (n == 0) | ((n >= LETTERS) & (least > models.limits[best] + SPREAD / np.sqrt(np.maximum(n, 1))))
     else:
         n = pc.count_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         least, scores, names, rejected = np.zeros(len(n)), np.zeros(len(n)), [NO_LANGUAGE] * len(n), n == 0
