@@ -103,7 +103,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most: flo
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), most: float = 3.0,
              key: str = "doc_id") -> DataFrame:
     """The documents of the mix, each repeated as often as it is taken, with their own columns."""
-    taken = mix(docs, weights, most, key)
+    own = {c: free_name(docs, c) for c in docs.columns if c.lower() == "mix"}
+    taken = mix(docs.withColumnsRenamed(own), weights, most, key)
     again = free_name(taken, "again")
     return taken.withColumn(again, F.explode(F.sequence(F.lit(0), F.col("mix.copies")))).where(
-        F.col(again) > 0).select(*docs.columns)
+        F.col(again) > 0).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))

@@ -64,6 +64,12 @@ def test_mix_meets_its_targets(spark, docs):
     assert mix(docs).count() == docs.count() and take_mix(docs).columns == docs.columns
 
 
+def test_mix_keeps_a_column_of_its_own_name(docs):
+    taken = take_mix(docs.withColumn("Mix", F.concat(F.lit("own "), "doc_id")))
+    assert taken.columns == [*docs.columns, "Mix"]
+    assert all(r.Mix == (None if r.doc_id is None else f"own {r.doc_id}") for r in taken.collect())
+
+
 def test_simhash_matches_brute_force(docs):
     rows = near_duplicates(docs).collect()
     assert len(rows) == docs.count()
