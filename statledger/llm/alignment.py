@@ -7,7 +7,8 @@ import json
 import re
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, chain, zip_longest
 from pathlib import Path
 
@@ -27,13 +28,15 @@ PLAIN = re.compile(r" ([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 MARKS = ",.\n"
 #: Most distinct pieces whose alignment a task remembers.
 REMEMBERED = 150_000
+#: Most pairs of token ends whose shared cuts a task remembers; many pieces split at the same places.
+PATTERNS = 1 << 15
 #: What pieces must not hold if texts are cut between letters and marks and behind ends of lines.
 ACROSS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][,.\n]|\n.")
 SPACE = "▁"  # how the pieces of the second tokenizer write a space
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Places in two rising lists of token ends, which share their last one, where tokens of both end together.
+def shared_cuts(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """Places in two rising sequences of token ends, which share their last one, where tokens of both end together.
 
     Divide and conquer: in an interval the common end nearest to the middle is looked up by
     bisection, then both halves are treated alike.  An interval without one is a group.
@@ -95,6 +98,7 @@ class Aligner:
         self.cuttable = self.plain and not any(SPACE in p.lstrip(SPACE) or ACROSS.search(p) for p in names)
         self.before = {text: len(self.second.encode(text)) for text in ("a", "\n")}
         self.known = Memo(self.align, REMEMBERED)
+        self.cuts = lru_cache(PATTERNS)(shared_cuts)
 
     def encode_first(self, text: str) -> list[int]:
         word = PLAIN.fullmatch(text) if self.plain else None
@@ -119,7 +123,7 @@ class Aligner:
                 out.append(())
                 continue
             groups, links, a0, b0 = [], array("q"), 0, 0
-            for a1, b1 in shared_cuts([*accumulate(map(len, own))], [*accumulate(map(len, other))]):
+            for a1, b1 in self.cuts((*accumulate(map(len, own)),), (*accumulate(map(len, other)),)):
                 groups.append(f"{a[a0]}|{b[b0]}" if a1 - a0 == b1 - b0 == 1 else
                               f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
                 links.append(a[a1 - 1] << 32 | b[b1 - 1])
