@@ -74,6 +74,14 @@ def test_upsert_players(spark, state):
     assert got == {"a": ("Ann", T0, T1), "b": (None, T0, T0), "c": ("Cy", T0, T0), "d": ("Dee", T1, T1)}
 
 
+def test_upsert_raw(spark, state):
+    _, documents, _ = state
+    batch = spark.createDataFrame([("b", '{"stats":{}}'), ("d", "{ }")], "uuid string, stats_json string")
+    got = {r.uuid: (r.stats_json, r.updated_at) for r in merge.upsert_raw(documents, batch, ts_literal(T1)).collect()}
+    kept = '{"stats": {"minecraft:mined": {"stone": 5, "dirt": 2}}}'
+    assert got == {"a": (kept, T0), "b": ('{"stats":{}}', T1), "d": ("{ }", T1)}
+
+
 def test_raw_counter_mismatch(spark, state):
     _, documents, counters = state
     got = {(r.uuid, r.section, r.stat_key): (r.kind, r.doc_value, r.counter_value)
