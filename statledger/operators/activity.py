@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statledger.functions.arith import elapsed_micros, round_half_up_ratio
-from statledger.model import PLAY_TIME_KEY, TICKS_PER_HOUR
+from statledger.model import COUNTER_TYPE, PLAY_TIME_KEY, TICKS_PER_HOUR
 from statledger.operators.landing import accepted_copies, cache_names, counters_of, parsed_copies
 
+#: The sections that have monthly leaderboards.
+BOARD_SECTIONS = ("mined", "killed", "crafted")
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
@@ -97,24 +99,26 @@ def counter_deltas(stat_files: DataFrame, accepted: DataFrame | None = None) ->
 
     For every accepted file after a player's first and each of its counters: the
     previous accepted landing, the value there (NULL if absent) and the delta.
-    The window runs over the narrow (uuid, snapshot_ts) pairs only; counter rows
-    meet their predecessors through an equi-join on the full counter key.
+    Files stay whole until each has met its predecessor, so single counters are
+    neither shuffled nor stored.
     ``accepted`` (snapshot_ts, uuid, entries) may be passed when the copies were already judged.
     """
     if accepted is None:
-        accepted = parsed_copies(stat_files, "entries").where(F.col("reason").isNull())
+        accepted = accepted_copies(stat_files)
+    # No section has a slash in its name, so the first one ends it.
+    named = F.transform(F.filter("entries", lambda e: e["kind"] == "int"),
+                        lambda e: F.struct(F.concat(e["section"], F.lit("/"), e["stat_key"]), e["value"].cast(COUNTER_TYPE)))
     prev = Window.partitionBy("uuid").orderBy("snapshot_ts")
-    chain = (accepted.select("uuid", "snapshot_ts")
-             .withColumn("prev_snapshot_ts", F.lag("snapshot_ts").over(prev))
-             .where(F.col("prev_snapshot_ts").isNotNull()))
-    counters = counters_of(accepted)
-    current = counters.join(chain, ["uuid", "snapshot_ts"])
-    before = counters.select(F.col("uuid"), F.col("snapshot_ts").alias("prev_snapshot_ts"), "section",
-                             "stat_key", F.col("stat_value").alias("prev_value"))
-    joined = current.join(before, ["uuid", "prev_snapshot_ts", "section", "stat_key"], "left")
-    return joined.select(
-        "snapshot_ts", "uuid", "section", "stat_key", "prev_snapshot_ts", "stat_value", "prev_value",
-        (F.col("stat_value").cast("decimal(21,0)") - F.col("prev_value")).cast("decimal(21,0)").alias("delta"))
+    chain = (accepted.where("snapshot_ts IS NOT NULL")
+             .select("snapshot_ts", "uuid", F.map_from_entries(named).alias("counters"))
+             .withColumns({"prev_snapshot_ts": F.lag("snapshot_ts").over(prev), "before": F.lag("counters").over(prev)})
+             .where("prev_snapshot_ts IS NOT NULL"))
+    both = F.map_zip_with("counters", "before", lambda _, now, before: F.struct(now.alias("stat_value"), before.alias("prev_value")))
+    return (chain.select("snapshot_ts", "uuid", "prev_snapshot_ts", F.explode(both).alias("name", "v"))
+            .where("v.stat_value IS NOT NULL")
+            .select("snapshot_ts", "uuid", F.substring_index("name", "/", 1).alias("section"),
+                    F.expr("substr(name, instr(name, '/') + 1)").alias("stat_key"), "prev_snapshot_ts", "v.stat_value", "v.prev_value",
+                    (F.col("v.stat_value").cast("decimal(21,0)") - F.col("v.prev_value")).cast("decimal(21,0)").alias("delta")))
 
 
 def monthly_leaderboards(deltas: DataFrame, players: DataFrame, n: int = 100) -> DataFrame:
@@ -125,7 +129,7 @@ def monthly_leaderboards(deltas: DataFrame, players: DataFrame, n: int = 100) ->
     growth are left out and ties go to the smaller id.  ``players`` gives the names.
     """
     growth = F.greatest(F.coalesce("delta", F.col("stat_value").cast("decimal(21,0)")), F.lit(0).cast("decimal(21,0)"))
-    gained = (deltas.where(F.col("section").isin("mined", "killed", "crafted"))
+    gained = (deltas.where(F.col("section").isin(*BOARD_SECTIONS))
               .groupBy(F.trunc("snapshot_ts", "month").alias("month"), "section", "uuid")
               .agg(F.sum(growth).cast("decimal(30,0)").alias("gained"))
               .where("gained > 0"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import brute
 from statledger.functions.documents import plain_entries, plain_stats, repeats_a_key
 from statledger.model import STAT_FILES_SCHEMA
-from statledger.operators import landing
+from statledger.operators import activity, landing
 
 T0 = datetime(2026, 9, 1)
 PLAIN = {
@@ -57,6 +57,15 @@ def test_plain_and_other_documents_match_brute_force(files):
     assert got == sorted(brute.landing_counters(rows))
 
 
+def test_growth_needs_one_shuffle_and_no_stored_copy(spark):
+    rows = [(i, T0 + timedelta(days=i), T0, "stats/a.json", '{"stats":{"minecraft:mined":{"x/y":%d,"new%d":1}}}' % (i * i, i)) for i in range(3)]
+    deltas = activity.counter_deltas(spark.createDataFrame(rows, STAT_FILES_SCHEMA))
+    assert {(r.snapshot_ts.day, r.section, r.stat_key, r.prev_value, r.delta) for r in deltas.collect()} == {
+        (2, "mined", "x/y", 0, 1), (2, "mined", "new1", None, None), (3, "mined", "x/y", 1, 3), (3, "mined", "new2", None, None)}
+    plan = deltas._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[2] or deltas._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_sections_of_a_copy_are_whole(files):
     accepted = landing.accepted_copies(files)
     got = {(r.uuid, r.section, h.stat_key, h.stat_value) for r in landing.section_counters(accepted).collect() for h in r.held}
