@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statledger.functions.documents import each_section, section_state
 from statledger.model import COUNTER_TYPE
+from statledger.operators.landing import section_counters
 from statledger.operators.merge import COUNTER_KEY
 
 _SECTION = ("uuid", "section")
@@ -36,14 +37,8 @@ def counter_history(counters: DataFrame, accepted: DataFrame) -> DataFrame:
                    F.max("updated_at").alias("stored_at"))
               .withColumn("at", F.lit(None).cast("timestamp_ntz")))
 
-    def own(section: Column) -> Column:
-        kept = F.filter("entries", lambda e: (e["section"] == section) & (e["kind"] == "int"))
-        held = F.transform(kept, lambda e: F.struct(e["stat_key"].alias("stat_key"), e["value"].cast(COUNTER_TYPE).alias("stat_value")))
-        return F.struct(section.alias("section"), held.alias("held"))
-
-    landed = (accepted.select("uuid", F.col("snapshot_ts").alias("at"), F.explode(each_section(own)).alias("s"))
-              .where(F.size("s.held") > 0)
-              .select("uuid", "s.section", "s.held", F.lit(None).cast("timestamp_ntz").alias("stored_at"), "at"))
+    landed = section_counters(accepted).select(*_SECTION, "held", F.lit(None).cast("timestamp_ntz").alias("stored_at"),
+                                               F.col("snapshot_ts").alias("at"))
     section = Window.partitionBy(*_SECTION)
     in_order = section.orderBy(F.asc_nulls_first("at"))
     touches = (stored.unionByName(landed)
