@@ -10,7 +10,7 @@ from statledger.model import STAT_FILES_SCHEMA
 from statledger.plans import jobs, store, sync
 from statledger.sources.tables import empty_table, read_table
 
-T1, T2 = datetime(2024, 1, 1), datetime(2024, 1, 2)
+T1, T2, T3 = datetime(2024, 1, 1), datetime(2024, 1, 2), datetime(2024, 1, 3)
 
 
 def test_one_player_rewrites_one_bucket(spark, tmp_path):
@@ -41,3 +41,33 @@ def test_two_steps_equal_one(spark, data_root, tmp_path):
     assert changes.exceptAll(sync.counter_changes(old, new)).isEmpty() and changes.count() == sync.counter_changes(old, new).count() > 0
     for a, b in zip(whole.tables(), new.tables()):
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_only_news_is_parsed_unless_it_is_late(spark, tmp_path):
+    """A player's older copies are read again only for a copy or name of a landing that was applied already."""
+    asked = []
+
+    def judge(copies):
+        asked.append({r.file_id for r in copies.select("file_id").collect()})
+        return sync.judge_files(copies)
+
+    def doc(**sections):
+        return '{"stats":{%s}}' % ",".join(f'"minecraft:{s}":{{"k":{n}}}' for s, n in sections.items())
+
+    caches = empty_table(spark, "name_caches")
+    rows = [(1, T1, T1, "stats/p.json", doc(mined=1, used=1)), (2, T2, T2, "stats/p.json", doc(mined=2)),
+            (3, T3, T3, "stats/p.json", doc(killed=3)), (4, T1, T3, "stats/p.json", doc(used=9))]
+    for n in range(2, 5):
+        files = spark.createDataFrame(rows[:n], STAT_FILES_SCHEMA)
+        state = sync.replay(spark, files, caches, str(tmp_path), None, judge)
+    assert asked == [{1, 2}, {3}, {1, 2, 3, 4}]
+    assert {(r.section, int(r.stat_value), r.updated_at) for r in state.counters.collect()} == {("used", 9, T1), ("mined", 2, T2), ("killed", 3, T3)}
+
+
+def test_a_batch_holds_each_section_once(spark):
+    """Only what outlives all landings is stored between parsing and merging."""
+    texts = ['{"stats":{"minecraft:mined":{"a":1},"minecraft:used":{"b":1}}}', '{"stats":{"minecraft:mined":{"a":"2"},"minecraft:used":{}}}', "broken"]
+    files = spark.createDataFrame([(i, t, t, "stats/p.json", text) for i, (t, text) in enumerate(zip((T1, T2, T3), texts))], STAT_FILES_SCHEMA)
+    rows = sync.persist_batch(spark, sync.judge_files(files)).copies.orderBy("file_id").collect()
+    assert [(r.reason, r.stats_json) for r in rows] == [(None, None), (None, texts[1]), ("not_json", None)]
+    assert [[(e.section, e.stat_key, int(e.value)) for e in r.entries or []] for r in rows] == [[("used", "b", 1)], [("mined", "a", 2)], []]
