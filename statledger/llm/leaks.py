@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from statledger.llm.pieces import cut, in_small_batches, slices
+from statledger.llm.pieces import in_small_batches, slices
 from statledger.llm.tables import keep
 
 #: A passage is PASSAGE blocks and starts at every block.  Blocks have BLOCK words, and fewer for
@@ -66,12 +66,13 @@ class Items:
 
 def encoded(docs: DataFrame, items: Items) -> DataFrame:
     """key, text_mark and ``words``: the number of each word of a text, 0 for words of no item."""
-    vocab, kind = items.vocab, items.kind
+    known, kind = pa.array(items.vocab, pa.large_string()), items.kind
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text", 4 << 20):
-            offsets, codes, distinct = cut(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\p{L}\p{N}]+", " ")))
-            numbers = np.fromiter((vocab.get(w, 0) for w in distinct), kind, len(distinct))[codes]
+            words = pc.split_pattern(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\p{L}\p{N}]+", " ")), " ")
+            numbers = (pc.fill_null(pc.index_in(words.flatten(), value_set=known), -1).to_numpy() + 1).astype(kind)
+            offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
             found = [numbers[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
             yield pa.RecordBatch.from_arrays([batch["key"], batch["text_mark"], pa.array(found, pa.binary())], ["key", "text_mark", "words"])
 
@@ -91,6 +92,15 @@ def blocks_of(words: np.ndarray, block: int) -> np.ndarray:
     return padded.reshape(-1, block)
 
 
+def coarser(sums: np.ndarray, times: int) -> np.ndarray:
+    """The sums of blocks that are ``times`` as long; the last one may be shorter."""
+    longer = sums[::times].copy()
+    for step in range(1, times):
+        more = sums[step::times]
+        longer[:len(more)] += more
+    return longer
+
+
 def passages(vectors: np.ndarray) -> np.ndarray:
     """Sums of PASSAGE neighbouring rows, one for each row that starts a passage."""
     sums = vectors.copy()
@@ -159,7 +169,8 @@ def latent_axes(table: DataFrame, items: Items) -> np.ndarray:
     def frequencies(total: np.ndarray, texts: pa.Array) -> None:
         for raw in texts:
             words = np.frombuffer(raw.as_buffer(), kind)
-            places = np.unique(np.arange(len(words)) // (BLOCK * PASSAGE) * size + words)
+            places = np.sort(np.arange(len(words)) // (BLOCK * PASSAGE) * size + words)
+            places = places[np.diff(places, prepend=-1) > 0]
             total[:, 0] += np.bincount(places % size, minlength=size)
             total[0, 0] += len(words) // (BLOCK * PASSAGE) + 1 - (0 in words)
 
@@ -170,9 +181,11 @@ def latent_axes(table: DataFrame, items: Items) -> np.ndarray:
 
     def product(directions: np.ndarray):
         def multiply(total: np.ndarray, texts: pa.Array) -> None:
+            column = np.zeros(size, np.int64)
             for words, spots in spotted(texts, kind):
-                distinct, which = np.unique(words, return_inverse=True)
-                cells = np.bincount(spots * len(distinct) + which, minlength=AT_ONCE * len(distinct))
+                distinct = np.flatnonzero(np.bincount(words, minlength=size))
+                column[distinct] = np.arange(len(distinct))
+                cells = np.bincount(spots * len(distinct) + column[words], minlength=AT_ONCE * len(distinct))
                 counts = cells.reshape(AT_ONCE, -1).astype(float)
                 total[distinct] += counts.T @ (counts @ directions[distinct])
         return multiply
@@ -203,7 +216,7 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
         for start in range(0, len(words), STRETCH):
             sums = axes[blocks_of(words[start:start + STRETCH + (PASSAGE - 1) * BLOCK], finest)].sum(axis=1)
             for block, own in groups:
-                spots = passages(np.add.reduceat(sums, np.arange(0, len(sums), block // finest)) if block > finest else sums)
+                spots = passages(coarser(sums, block // finest))
                 spots /= np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-12)
                 cosines = spots @ wanted[own].T
                 likely = cosines >= COSINE
@@ -218,7 +231,8 @@ def find_items(docs: DataFrame, items: Items) -> DataFrame:
 
     def judge(words: np.ndarray, first: int, end: int, item: int) -> tuple[float, float]:
         length = len(items.codes[item])
-        near = words[max(0, first - length):end + length].tolist()
+        near = words[max(0, first - length):end + length]
+        near = near[near > 0].tolist()
         masks, present = items.masks[item], set(near)
         # No more can be in order than occurs at all, which rules out most passages.
         if sum(masks[w].bit_count() for w in present & masks.keys()) < PARAPHRASE * length:
