@@ -12,6 +12,7 @@ import brute
 from statledger.functions.documents import plain_entries, plain_stats, repeats_a_key
 from statledger.model import STAT_FILES_SCHEMA
 from statledger.operators import activity, landing
+from statledger.sources.landings import counting_copies
 
 T0 = datetime(2026, 9, 1)
 PLAIN = {
@@ -71,3 +72,9 @@ def test_sections_of_a_copy_are_whole(files):
     got = {(r.uuid, r.section, h.stat_key, h.stat_value) for r in landing.section_counters(accepted).collect() for h in r.held}
     assert got == {(r.uuid, r.section, r.stat_key, r.stat_value) for r in landing.counters_of(accepted).collect()}
     assert sorted((r.uuid, r.section) for r in landing.touched_sections(accepted).collect()) == sorted({g[:2] for g in got})
+
+
+def test_copies_are_put_in_order_without_their_parsed_counters(files, capsys):
+    landing.last_words(landing.read_copies(counting_copies(files))).explain("formatted")
+    sorts = [step for step in capsys.readouterr().out.split("\n\n") if ") Sort" in step]
+    assert len(sorts) == 2 and all("text#" in step and "plain#" not in step and "converted#" not in step for step in sorts)
