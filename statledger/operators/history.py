@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statledger.functions.documents import each_section, section_state
-from statledger.model import COUNTER_TYPE
+from statledger.model import COUNTER_TYPE, SECTION_PREFIX
 from statledger.operators.landing import section_counters
 from statledger.operators.merge import COUNTER_KEY
 
@@ -72,12 +72,17 @@ def counters_as_of(history: DataFrame, as_of: Column | None = None) -> DataFrame
 def section_support(accepted: DataFrame) -> DataFrame:
     """Per accepted copy and section: snapshot_ts, uuid, section, its number of counters ``n``, and ``state`` if there are none.
 
-    ``accepted`` has snapshot_ts, uuid, entries and stats; ``state`` says why a section gives no
-    counters (absent, empty, not_object or invalid).
+    ``accepted`` has snapshot_ts, uuid and the columns of ``read_copies``; ``state`` says why a section
+    gives no counters (absent, empty, not_object or invalid).  Those of plain documents are only counted.
     """
     def own(section: Column) -> Column:
-        n = F.size(F.filter("entries", lambda e: (e["section"] == section) & (e["kind"] == "int")))
-        return F.struct(section.alias("section"), n.alias("n"), F.when(n == 0, section_state(F.col("stats"), section)).alias("state"))
+        plain = F.try_element_at("plain", F.concat(F.lit(SECTION_PREFIX), section))
+        converted = F.size(F.filter("converted", lambda e: (e["section"] == section) & (e["kind"] == "int")))
+        is_plain = F.col("plain").isNotNull()
+        n = F.when(~is_plain, converted).when(plain.isNotNull(), F.size(plain)).otherwise(0)
+        state = (F.when(~is_plain, F.when(converted == 0, section_state(F.col("_stats"), section)))
+                 .when(plain.isNull(), "absent").when(F.size(plain) == 0, "empty"))
+        return F.struct(section.alias("section"), n.alias("n"), state.alias("state"))
 
     return accepted.select("snapshot_ts", "uuid", F.inline(each_section(own)))
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 import brute
 from statledger.functions.documents import plain_entries, plain_stats, repeats_a_key
-from statledger.model import STAT_FILES_SCHEMA
+from statledger.model import SECTIONS, STAT_FILES_SCHEMA
 from statledger.operators import activity, landing
+from statledger.operators.history import section_support
 from statledger.sources.landings import counting_copies
 
 T0 = datetime(2026, 9, 1)
@@ -74,6 +75,17 @@ def test_sections_of_a_copy_are_whole(files):
     assert sorted((r.uuid, r.section) for r in landing.touched_sections(accepted).collect()) == sorted({g[:2] for g in got})
 
 
+def test_sections_of_plain_documents_are_counted_without_conversion(spark):
+    plain = '{"stats":{"minecraft:mined":{"minecraft:stone":3,"minecraft:dirt":1},"minecraft:used":{}}}'
+    texts = {"plain": plain, "spaced": plain.replace(":{", ": {")}
+    judged = landing.read_copies(spark.createDataFrame(
+        [(T0, uuid, text) for uuid, text in texts.items()], "snapshot_ts timestamp_ntz, uuid string, text string"))
+    assert {r.uuid for r in judged.where("plain IS NOT NULL").collect()} == {"plain"}
+    found = {(r.uuid, r.section): (r.n, r.state) for r in section_support(judged).collect()}
+    for uuid in texts:
+        assert {s: found[uuid, s] for s in SECTIONS} == {s: (0, "absent") for s in SECTIONS} | {"mined": (2, None), "used": (0, "empty")}
+
+
 def test_copies_are_put_in_order_without_their_parsed_counters(files, capsys):
     landing.last_words(landing.read_copies(counting_copies(files))).explain("formatted")
     sorts = [step for step in capsys.readouterr().out.split("\n\n") if ") Sort" in step]
